@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from flowlearn.jobs import votes
+from flowlearn.jobs import bot, captures, samples, votes
 
 JOBS = {
     "accuracy": votes.accuracy,
@@ -27,4 +27,24 @@ JOBS = {
     "select_predictions": votes.select_predictions,
     "decode_labels": votes.decode_labels,
     "upsert_member_ledger": votes.upsert_member_ledger,
+    "sanitize_features": samples.sanitize_features,
+    "encode_labels": samples.encode_labels,
+    "class_counts": samples.class_counts,
+    "random_split": samples.random_split,
+    "cumulative_batches": samples.cumulative_batches,
+    "weighted_split": samples.weighted_split,
+    "weighted_distinct_sample": samples.weighted_distinct_sample,
+    "mix_training_set": samples.mix_training_set,
+    "read_labeled_csv": captures.read_labeled_csv,
+    "validate_csv": captures.validate_csv,
+    "read_batch_files": captures.read_batch_files,
+    "quarantine_bad_lines": captures.quarantine_bad_lines,
+    "write_indexed_csv": captures.write_indexed_csv,
+    "ingest_capture_files": captures.ingest_capture_files,
+    "read_header_csv": bot.read_header_csv,
+    "cast_features": bot.cast_features,
+    "assemble_features": bot.assemble_features,
+    "index_labels": bot.index_labels,
+    "ingest_bot_flows": bot.ingest_bot_flows,
+    "replicate_rows": bot.replicate_rows,
 }

@@ -3,6 +3,7 @@ connection with the project tables registered as views."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -71,6 +72,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return pd.Timestamp(v)
     if getattr(v, "ndim", None) == 0 and hasattr(v, "item"):
         return _norm(v.item())
     if hasattr(v, "tolist"):
@@ -88,6 +93,8 @@ def frames_equal(got: pd.DataFrame, want: pd.DataFrame, tol: float = 1e-6) -> No
     w = sorted((tuple(_norm(v) for v in row) for row in want.itertuples(index=False)), key=repr)
     for a, b in zip(g, w):
         for x, y in zip(a, b):
+            if x == y:
+                continue
             if isinstance(x, float) and isinstance(y, float):
                 assert abs(x - y) <= tol * max(1.0, abs(y)), (a, b)
             else:
