@@ -33,20 +33,23 @@ def class_total_aggs(prediction: Column, weight: Column, k: int = NUM_CLASSES,
 
 def class_totals_from_columns(predictions: Sequence[Column], weights: Sequence[float | Column],
                               k: int = NUM_CLASSES) -> list[Column]:
-    """Per class c, the rounded sum of weights of the prediction columns equal to c (null if none)."""
+    """Per class c, the rounded sum of weights of the prediction columns equal to c (null if none).
+
+    Materialise these in their own projection before taking an arg-max, so
+    the arg-max refers to columns instead of repeating the sums.
+    """
+    if not predictions:
+        return [F.lit(None).cast("double") for _ in range(k)]
+    voted = F.array(*predictions)
     totals = []
     for c in range(k):
-        hits = [F.coalesce(p == F.lit(c), F.lit(False)) for p in predictions]
-        if not hits:
-            totals.append(F.lit(None).cast("double"))
-            continue
-        s = F.lit(0.0)
-        any_hit = F.lit(False)
-        for hit, w in zip(hits, weights):
+        s = None
+        for p, w in zip(predictions, weights):
             wc = w if isinstance(w, Column) else F.lit(float(w))
-            s = s + F.when(hit, F.coalesce(wc, F.lit(0.0))).otherwise(F.lit(0.0))
-            any_hit = any_hit | hit
-        totals.append(F.when(any_hit, F.round(s, ROUND_DIGITS)))
+            term = F.when(p == F.lit(c), wc).otherwise(F.lit(0.0))
+            s = term if s is None else s + term
+        hit = F.coalesce(F.array_contains(voted, F.lit(c)), F.lit(False))
+        totals.append(F.when(hit, F.round(s, ROUND_DIGITS)))
     return totals
 
 

@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,3 +65,14 @@ def beta_weibull_density(e: Column) -> Column:
 def beta_weibull_cdf(e: Column) -> Column:
     """1 - 2.71^(-e^5)."""
     return F.lit(1.0) - F.pow(F.lit(WEIBULL_BASE), -F.pow(e, F.lit(5.0)))
+
+
+def weibull_value(accuracy: float, position: int, shape: float = WEIBULL_SHAPE, scale: float = WEIBULL_SCALE,
+                  base: float = WEIBULL_BASE, ratio: float = RECENCY_RATIO) -> float:
+    """The Weibull weight of one member, for driver-side ledgers of fitted models."""
+    z = accuracy / scale
+    return (shape / scale) * z ** (shape - 1.0) * base ** (-(z ** shape)) * ratio ** position
+
+
+def log_error_value(n_errors: int) -> float:
+    return math.log10(max(float(n_errors), 1.0))

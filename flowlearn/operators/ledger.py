@@ -31,12 +31,13 @@ def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     return spark.read.parquet(path).select(*columns)
 
 
-def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, key: str) -> DataFrame:
+def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, key: str | list[str]) -> DataFrame:
     """Merges ``rows`` into the table at ``path`` by ``key`` and returns the whole table."""
     columns = rows.columns
+    keys = [key] if isinstance(key, str) else list(key)
     (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key)
+     .partitionBy(*keys)
      .parquet(path))
     table = spark.read.parquet(path)
     return table.select(*[table[c].cast(rows.schema[c].dataType).alias(c) for c in columns])
