@@ -80,9 +80,9 @@ def weighted_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 def signed_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosting vote: greatest vote-weight total among voted classes, even if negative."""
     votes, labels = _inputs(spark, data_dir)
-    bw = scoring.boosting_weights(scoring.boosting_member_errors(
-        votes, labels, read_members(spark, data_dir, "boosting")))
-    return voting.signed_vote(votes, bw)
+    members = read_members(spark, data_dir, "boosting")
+    bw = scoring.boosting_weights(scoring.boosting_member_errors(votes, labels, members))
+    return voting.signed_vote(votes, bw, registry_rows=members.count())
 
 
 def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +101,9 @@ def committee_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def committee_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Committee plurality votes combined across committees, weighted by committee accuracy."""
     votes, labels = _inputs(spark, data_dir)
-    preds = voting.majority_vote(votes, read_members(spark, data_dir, "committee")).persist()
-    return voting.committee_vote(preds, voting.committee_weights(preds, labels))
+    members = read_members(spark, data_dir, "committee")
+    preds = voting.majority_vote(votes, members)
+    return voting.committee_vote(preds, voting.committee_weights(preds, labels), registry_rows=members.count())
 
 
 def pseudo_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def _incremental_row_votes(spark: SparkSession, data_dir: str, with_comparison:
             "member_id", "left")
         weightings["log_error"] = F.col("log_error")
         weightings["majority"] = F.lit(1.0)
-    return metrics.ensemble_row_votes(votes, weighted, labels, weightings)
+    return metrics.ensemble_row_votes(votes, weighted, labels, weightings, registry_rows=members.count())
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

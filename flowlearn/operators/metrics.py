@@ -20,17 +20,19 @@ from flowlearn.sources.tables import bounded_broadcast
 
 
 def ensemble_row_votes(votes: DataFrame, members: DataFrame, labels: DataFrame,
-                       weightings: dict[str, Column], k: int = NUM_CLASSES) -> DataFrame:
+                       weightings: dict[str, Column], k: int = NUM_CLASSES,
+                       registry_rows: int | None = None) -> DataFrame:
     """One row per (trial, row_id) of labelled test rows voted on by a trial member.
 
     ``members`` carries member_id, trial, batch_id and one weight column per
-    weighting (name -> column over ``members``).  Output: trial, row_id,
+    weighting (name -> column over ``members``); ``registry_rows`` bounds its
+    size (one row per registered member).  Output: trial, row_id,
     batch_id, label, has_own (the batch's member voted), own_prediction (-1 for
     a null vote) and ``{name}_prediction`` per weighting.
     """
     cols = [F.col("member_id"), F.col("trial"), F.col("batch_id").alias("m_batch")]
     cols += [expr.alias(f"w_{name}") for name, expr in weightings.items()]
-    m = bounded_broadcast(members.select(*cols))
+    m = bounded_broadcast(members.select(*cols), rows=registry_rows)
     rows = labels.where((F.col("role") == "test") & F.col("label").isNotNull()).select("row_id", "batch_id", "label")
     j = votes.join(m, "member_id").join(rows, "row_id")
     in_ensemble = F.col("m_batch") <= F.col("batch_id")

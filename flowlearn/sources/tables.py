@@ -58,13 +58,15 @@ def read_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_votes(read_table(spark, data_dir, "member_votes"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_MEMBERS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_MEMBERS, rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
-    Beyond the bound the frame is returned as is, and Spark plans a shuffle join
-    (or adaptive execution converts it at run time when it proves small).
+    ``rows`` is a known upper bound on the frame's size, e.g. the size of the
+    member registry for a frame with one row per member; without it the frame
+    is counted.  Beyond the bound the frame is returned as is, and Spark plans
+    a shuffle join (or adaptive execution converts it when it proves small).
     """
-    n = df.count()
+    n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= max_rows else df
 
 
