@@ -128,9 +128,9 @@ class LinearSVMClassifier:
 
     def predict(self, df: DataFrame, out: str, x: str = "x") -> DataFrame:
         m = self.model.copy()
-        m.setRawPredictionCol("").setPredictionCol("_pred")
+        m.setPredictionCol("_pred")
         scored = m.transform(df.withColumn("features", to_vector(F.col(x))))
-        return scored.withColumn(out, F.col("_pred").cast("int")).drop("_pred", "features")
+        return scored.withColumn(out, F.col("_pred").cast("int")).drop("_pred", m.getRawPredictionCol(), "features")
 
 
 class PerceptronClassifier:
