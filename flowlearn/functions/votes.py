@@ -40,6 +40,8 @@ def class_totals_from_columns(predictions: Sequence[Column], weights: Sequence[f
     """
     if not predictions:
         return [F.lit(None).cast("double") for _ in range(k)]
+    if all(isinstance(p, str) for p in predictions) and all(not isinstance(w, Column) for w in weights):
+        return _totals_sql(list(predictions), [float(w) for w in weights], k)
     voted = F.array(*predictions)
     totals = []
     for c in range(k):
@@ -53,6 +55,17 @@ def class_totals_from_columns(predictions: Sequence[Column], weights: Sequence[f
     return totals
 
 
+def _totals_sql(names: list[str], weights: list[float], k: int) -> list[Column]:
+    """The same totals for named prediction columns and constant weights, as one SQL expression per class."""
+    arr = "array(" + ", ".join(f"`{n}`" for n in names) + ")"
+    out = []
+    for c in range(k):
+        s = " + ".join(f"IF(`{n}` = {c}, CAST({w!r} AS DOUBLE), 0D)" for n, w in zip(names, weights))
+        out.append(F.expr(f"CASE WHEN coalesce(array_contains({arr}, {c}), false) "
+                          f"THEN round({s}, {ROUND_DIGITS}) END"))
+    return out
+
+
 def _first_index_of_max(totals: Sequence[Column], best: Column) -> Column:
     expr = None
     for c, t in enumerate(totals):

@@ -77,9 +77,8 @@ def score_members(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     from pyspark.ml.classification import RandomForestClassificationModel
     out_dir = out_dir or work_dir(spark, "score-members")
-    incremental.run_incremental(spark, samples(spark, data_dir), out_dir, 1, "weibull", seed=seed)
-    ledger = (spark.read.parquet(os.path.join(out_dir, "ledger"))
-              .where((F.col("kind") == "member") & (F.col("trial") == 0))
+    run = incremental.run_incremental(spark, samples(spark, data_dir), out_dir, 1, "weibull", seed=seed)
+    ledger = (run["ledger"].where(F.col("trial") == 0)
               .select("batch_id", "model_path").orderBy("batch_id").collect())
     rows = read_table(spark, data_dir, "flow_samples").select("row_id", sanitize(F.col("x")).alias("x"))
     models = [RandomForestClassificationModel.load(r["model_path"]) for r in ledger]

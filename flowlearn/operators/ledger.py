@@ -31,6 +31,16 @@ def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     return spark.read.parquet(path).select(*columns)
 
 
+def write_keyed_part(df: DataFrame, path: str, key: dict) -> None:
+    """Overwrites the one partition folder of ``path`` named by ``key`` (e.g. trial=0/batch_id=3).
+
+    Idempotent like ``upsert_by_key`` for a single key, without the staging of
+    a dynamic-overwrite write; the partition columns come back on read.
+    """
+    folder = os.path.join(path, *[f"{k}={v}" for k, v in key.items()])
+    df.drop(*key.keys()).write.mode("overwrite").parquet(folder)
+
+
 def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, key: str | list[str]) -> DataFrame:
     """Merges ``rows`` into the table at ``path`` by ``key`` and returns the whole table."""
     columns = rows.columns

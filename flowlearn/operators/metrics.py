@@ -80,8 +80,8 @@ def trial_mean(curve: DataFrame) -> DataFrame:
 
 
 def _class_cells(k: int) -> Column:
-    return F.array(*[F.struct(F.lit(a).alias("label"), F.lit(p).alias("prediction"))
-                     for a in range(k) for p in range(k)])
+    """The k*k (label, prediction) cells as one generated sequence."""
+    return F.sequence(F.lit(0), F.lit(k * k - 1))
 
 
 def confusion_matrix(predictions: DataFrame, keys: list[str], k: int = NUM_CLASSES,
@@ -95,8 +95,8 @@ def confusion_matrix(predictions: DataFrame, keys: list[str], k: int = NUM_CLASS
               .agg(F.count("*").alias("n")))
     grid = (predictions.select(*keys).distinct()
             .select(*keys, F.explode(_class_cells(k)).alias("cell"))
-            .select(*keys, F.col("cell.label").cast("int").alias("label"),
-                    F.col("cell.prediction").cast("int").alias("prediction")))
+            .select(*keys, F.floor(F.col("cell") / F.lit(k)).cast("int").alias("label"),
+                    (F.col("cell") % F.lit(k)).cast("int").alias("prediction")))
     return (grid.join(counts, keys + ["label", "prediction"], "left")
             .select(*keys, "label", "prediction", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 

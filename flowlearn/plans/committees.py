@@ -45,7 +45,7 @@ def plurality_accuracy(models: list, labelled: DataFrame) -> float | None:
     """Accuracy on ``labelled`` of the members' plurality vote (class 0 when there are no members)."""
     scored = predict_many(models, labelled, [f"p{j}" for j in range(len(models))])
     if models:
-        counts = class_totals_from_columns([F.col(f"p{j}") for j in range(len(models))], [1.0] * len(models))
+        counts = class_totals_from_columns([f"p{j}" for j in range(len(models))], [1.0] * len(models))
         scored = scored.select("label", *[c.alias(f"c{i}") for i, c in enumerate(counts)])
         pred = count_argmax([F.col(f"c{i}") for i in range(len(counts))])
     else:

@@ -7,10 +7,11 @@ For each trial and each batch i in order:
 2. fit a forest (2 entropy trees, depth 20, 34 bins) on the 70% and score it on
    the 30% (holdout accuracy a, error count e);
 3. weigh it: Weibull 3a^2 2.71^(-a^3) 1.04^i, or log10(max(e, 1));
-4. store the model, then its ledger row (the ledger row is the commit point);
+4. store the model;
 5. score batch i's test rows with member i alone and with members 0..i by
-   weighted vote (greatest positive total, ties to the lowest code, else 0),
-   and record the curve row and the confusion matrix of the batch.
+   weighted vote (greatest positive total, ties to the lowest code, else 0);
+6. commit the batch's ledger record: weight, holdout counts, model paths, the
+   curve row and the confusion counts (the record is the commit point).
 
 Earlier batches are never reread: old members are applied to the new test
 rows only.  The driver holds models and scalars; every row-level step is a
@@ -30,14 +31,13 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlearn.functions.classes import NUM_CLASSES
 from flowlearn.functions.hashing import salt, uniform
 from flowlearn.functions.votes import class_totals_from_columns, positive_argmax
 from flowlearn.functions.weights import log_error_value, weibull_value
 from flowlearn.operators.learners import fit_forest, predict, predict_many
-from flowlearn.operators.ledger import read_keyed, upsert_by_key
-from flowlearn.operators.metrics import confusion_matrix
+from flowlearn.operators.ledger import read_keyed, write_keyed_part
 
-LEDGER_COLUMNS = ["trial", "batch_id", "kind", "n_correct", "n_eval", "weight", "model_path"]
 
 
 @dataclass
@@ -62,122 +62,113 @@ def _weight(weighting: str, n_correct: int, n_eval: int, batch: int) -> float |
     raise ValueError("weighting must be weibull or log_error")
 
 
+RECORD_SCHEMA = ("trial int, batch_id int, weight double, n_correct bigint, n_eval bigint, model_path string, "
+                 "student_path string, n bigint, single_accuracy double, ensemble_accuracy double, "
+                 "n_pseudo bigint, confusion array<bigint>")
+
+
 def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trials: int = 1,
                     weighting: str = "weibull", with_student: bool = False, seed: int = 0,
-                    holdout: float = 0.3) -> dict[str, DataFrame]:
+                    holdout: float = 0.3, k: int = NUM_CLASSES) -> dict[str, DataFrame]:
     """Runs the incremental ensemble over ``samples`` (row_id, batch_id, role, x sanitised, label or null).
 
-    Writes ``models/``, ``ledger``, ``curve`` and ``confusion`` under ``out_dir``
-    and returns the curve and confusion tables (and ``students`` when asked).
+    Models go to ``models/``; each batch then commits one ledger record (member
+    weight and holdout counts, model paths, the batch's curve row and its k*k
+    confusion counts, all from one aggregate) under ``ledger/trial=/batch_id=``.
+    Returns the ledger and its ``curve``, ``confusion`` and ``students`` views.
     """
-    ledger_dir, curve_dir = os.path.join(out_dir, "ledger"), os.path.join(out_dir, "curve")
-    conf_dir, student_dir = os.path.join(out_dir, "confusion"), os.path.join(out_dir, "students")
+    ledger_dir = os.path.join(out_dir, "ledger")
     batches = sorted(r[0] for r in samples.select("batch_id").distinct().collect())
-    ledger = read_keyed(spark, ledger_dir, LEDGER_COLUMNS)
-    stored = {} if ledger is None else {(r["trial"], r["batch_id"], r["kind"]): r for r in ledger.collect()}
-    done_curve = read_keyed(spark, curve_dir, ["trial", "batch_id"])
-    curve_done = set() if done_curve is None else {(r[0], r[1]) for r in done_curve.collect()}
+    done = read_keyed(spark, ledger_dir, ["trial", "batch_id", "weight", "model_path", "student_path"])
+    stored = {} if done is None else {(r["trial"], r["batch_id"]): r for r in done.collect()}
 
     for trial in range(trials):
         members: list[Member] = []
         for b in batches:
+            if (trial, b) in stored:
+                row = stored[(trial, b)]
+                if row["model_path"] is not None:
+                    members.append(Member(b, "member", RandomForestClassificationModel.load(row["model_path"]),
+                                          row["weight"]))
+                if row["student_path"] is not None:
+                    members.append(Member(b, "student", RandomForestClassificationModel.load(row["student_path"]),
+                                          row["weight"]))
+                continue
             batch = samples.where(F.col("batch_id") == F.lit(b))
-            train = batch.where((F.col("role") == "train") & F.col("label").isNotNull())
             part = uniform(salt("holdout", seed, trial, b), F.col("row_id")) < F.lit(1.0 - holdout)
-            key = (trial, b, "member")
-            if key in stored:
-                row = stored[key]
-                members.append(Member(b, "member", RandomForestClassificationModel.load(row["model_path"]),
-                                      row["weight"]))
-            else:
-                train = train.withColumn("_fit", part).persist()
-                fit_rows = train.where("_fit")
-                if fit_rows.isEmpty():
-                    train.unpersist()
-                    continue
-                model = fit_forest(fit_rows, seed=_forest_seed(seed, trial, b, "member"))
-                held = predict(model, train.where(~F.col("_fit")), "p")
-                s = held.agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first()
-                n_eval, n_correct = int(s["n"]), int(s["c"] or 0)
-                weight = _weight(weighting, n_correct, n_eval, b)
-                path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "member")
-                model.write().overwrite().save(path)
-                _record(spark, ledger_dir, trial, b, "member", n_correct, n_eval, weight, path)
+            train = (batch.where((F.col("role") == "train") & F.col("label").isNotNull())
+                     .withColumn("_fit", part).persist())
+            fit_rows = train.where("_fit")
+            if fit_rows.isEmpty():
                 train.unpersist()
-                members.append(Member(b, "member", model, weight))
-            own = members[-1]
-
-            if (trial, b) in curve_done and not with_student:
                 continue
+            model = fit_forest(fit_rows, seed=_forest_seed(seed, trial, b, "member"))
+            held = predict(model, train.where(~F.col("_fit")), "p")
+            h = held.agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first()
+            n_eval, n_correct = int(h["n"]), int(h["c"] or 0)
+            weight = _weight(weighting, n_correct, n_eval, b)
+            path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "member")
+            model.write().overwrite().save(path)
+            train.unpersist()
+            own = Member(b, "member", model, weight)
+            members.append(own)
+
             test = batch.where(F.col("role") == "test").select("row_id", "x", "label").persist()
+            student_path, n_pseudo = None, None
             if with_student:
-                members.append(_student(spark, test, own, out_dir, ledger_dir, stored, trial, b, seed))
-            scored = test.where(F.col("label").isNotNull()) if not with_student else test
-            cols = list(range(len(members)))
-            scored = predict_many([m.model for m in members], scored, [f"p{j}" for j in cols])
-            voting = [j for j in cols if members[j].weight is not None]
-            totals = class_totals_from_columns([F.col(f"p{j}") for j in voting],
-                                               [members[j].weight for j in voting])
-            own_col = f"p{members.index(own)}"
-            tcols = [f"t{c}" for c in range(len(totals))]
-            scored = (scored.where(F.col("label").isNotNull())
-                      .select("row_id", "label", F.col(own_col).alias("single"),
-                              *[t.alias(n) for t, n in zip(totals, tcols)])
-                      .select("row_id", "label", "single",
-                              positive_argmax([F.col(n) for n in tcols]).alias("prediction")))
-            scored = scored.persist()
-            s = scored.agg(F.count("*").alias("n"),
-                           F.avg((F.col("single") == F.col("label")).cast("double")).alias("single_accuracy"),
-                           F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("ens")).first()
-            if with_student:
+                student_path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "student")
+                members.append(_student(test, own, student_path, _forest_seed(seed, trial, b, "student")))
                 n_pseudo = test.count()
-                upsert_by_key(spark, spark.createDataFrame(
-                    [(trial, b, n_pseudo, s["ens"])],
-                    "trial int, batch_id int, n_pseudo bigint, ensemble_accuracy double"),
-                    student_dir, ["trial", "batch_id"])
-            if s["n"] > 0:
-                upsert_by_key(spark, spark.createDataFrame(
-                    [(trial, b, s["n"], s["single_accuracy"], s["ens"], 1.0 - s["ens"])],
-                    "trial int, batch_id int, n bigint, single_accuracy double, ensemble_accuracy double, "
-                    "ensemble_error double"), curve_dir, ["trial", "batch_id"])
-                cm = confusion_matrix(scored.select(F.lit(trial).alias("trial"), F.lit(b).alias("batch_id"),
-                                                    "label", "prediction"), ["trial", "batch_id"])
-                upsert_by_key(spark, cm, conf_dir, ["trial", "batch_id"])
-            scored.unpersist()
+            s = _score(test.where(F.col("label").isNotNull()), members, members.index(own), k)
             test.unpersist()
-
-    out = {"curve": _read(spark, curve_dir, "trial int, batch_id int, n bigint, single_accuracy double, "
-                                            "ensemble_accuracy double, ensemble_error double"),
-           "confusion": _read(spark, conf_dir, "trial int, batch_id int, label int, prediction int, n bigint")}
-    if with_student:
-        out["students"] = _read(spark, student_dir, "trial int, batch_id int, n_pseudo bigint, "
-                                                    "ensemble_accuracy double")
-    return out
-
-
-def _student(spark, test: DataFrame, own: Member, out_dir: str, ledger_dir: str, stored: dict,
-             trial: int, b: int, seed: int) -> Member:
+            record = [(trial, b, weight, n_correct, n_eval, path, student_path, s["n"], s["single"], s["ens"],
+                       n_pseudo, [int(s[f"c{i}"]) for i in range(k * k)])]
+            write_keyed_part(spark.createDataFrame(record, RECORD_SCHEMA), ledger_dir,
+                             {"trial": trial, "batch_id": b})
+
+    ledger = _read(spark, ledger_dir, RECORD_SCHEMA)
+    curve = (ledger.where(F.col("n") > 0)
+             .select("trial", "batch_id", "n", "single_accuracy", "ensemble_accuracy",
+                     (F.lit(1.0) - F.col("ensemble_accuracy")).alias("ensemble_error")))
+    confusion = (ledger.where(F.col("n") > 0)
+                 .select("trial", "batch_id", F.posexplode("confusion").alias("cell", "n"))
+                 .select("trial", "batch_id", F.floor(F.col("cell") / F.lit(k)).cast("int").alias("label"),
+                         (F.col("cell") % F.lit(k)).cast("int").alias("prediction"), "n"))
+    students = ledger.where(F.col("student_path").isNotNull()).select("trial", "batch_id", "n_pseudo",
+                                                                      "ensemble_accuracy")
+    return {"ledger": ledger, "curve": curve, "confusion": confusion, "students": students}
+
+
+def _score(rows: DataFrame, members: list[Member], own_index: int, k: int):
+    """One aggregate over the batch's labelled test rows: count, both accuracies and the k*k confusion cells."""
+    cols = [f"p{j}" for j in range(len(members))]
+    scored = predict_many([m.model for m in members], rows, cols)
+    voting = [j for j, m in enumerate(members) if m.weight is not None]
+    totals = class_totals_from_columns([cols[j] for j in voting], [members[j].weight for j in voting], k)
+    tcols = [f"t{c}" for c in range(k)]
+    scored = (scored.select("label", F.col(cols[own_index]).alias("single"),
+                            *[t.alias(n) for t, n in zip(totals, tcols)])
+              .select("label", "single", positive_argmax([F.col(n) for n in tcols]).alias("prediction")))
+    label, pred = F.col("label"), F.col("prediction")
+    cells = [F.count_if((label == F.lit(a)) & (pred == F.lit(p))).alias(f"c{a * k + p}")
+             for a in range(k) for p in range(k)]
+    return scored.agg(F.count("*").alias("n"),
+                      F.avg((F.col("single") == label).cast("double")).alias("single"),
+                      F.avg((pred == label).cast("double")).alias("ens"), *cells).first()
+
+
+def _student(test: DataFrame, own: Member, path: str, seed: int) -> Member:
     """A forest fitted on every test row of the batch, labelled by the batch's member."""
-    key = (trial, b, "student")
-    if key in stored:
-        return Member(b, "student", RandomForestClassificationModel.load(stored[key]["model_path"]), own.weight)
     pseudo = predict(own.model, test, "label_pseudo").select("x", F.col("label_pseudo").alias("label"))
-    model = fit_forest(pseudo, seed=_forest_seed(seed, trial, b, "student"))
-    path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "student")
+    model = fit_forest(pseudo, seed=seed)
     model.write().overwrite().save(path)
-    _record(spark, ledger_dir, trial, b, "student", None, None, own.weight, path)
-    return Member(b, "student", model, own.weight)
-
-
-def _record(spark, ledger_dir, trial, b, kind, n_correct, n_eval, weight, path) -> None:
-    row = spark.createDataFrame(
-        [(trial, b, kind, n_correct, n_eval, weight, path)],
-        "trial int, batch_id int, kind string, n_correct bigint, n_eval bigint, weight double, model_path string")
-    upsert_by_key(spark, row, ledger_dir, ["trial", "batch_id", "kind"])
+    return Member(own.batch_id, "student", model, own.weight)
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    t = read_keyed(spark, path, [f.split()[0] for f in schema.split(", ")])
+    names = [f.split()[0] for f in schema.split(", ")]
+    t = read_keyed(spark, path, names)
     if t is None:
         return spark.createDataFrame([], schema)
-    return t.selectExpr(*[f"cast({f.split()[0]} as {f.split()[1]}) as {f.split()[0]}" for f in schema.split(", ")])
+    return t.selectExpr(*[f"cast({f.split()[0]} as {f.split(' ', 1)[1]}) as {f.split()[0]}"
+                          for f in schema.split(", ")])
