@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from flowlearn.jobs import bot, captures, samples, votes
+from flowlearn.jobs import bot, captures, learning, samples, votes
 
 JOBS = {
     "accuracy": votes.accuracy,
@@ -47,4 +47,5 @@ JOBS = {
     "index_labels": bot.index_labels,
     "ingest_bot_flows": bot.ingest_bot_flows,
     "replicate_rows": bot.replicate_rows,
+    "naive_bayes": learning.naive_bayes,
 }
