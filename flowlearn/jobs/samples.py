@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def weighted_split(spark: SparkSession, data_dir: str, k: int | None = None, see
     votes, labels = read_votes(spark, data_dir), sample_labels(spark, data_dir)
     rows = scoring.reweight_rows(votes, labels, read_members(spark, data_dir, "boosting")).persist()
     if k is None:
-        k = int(round(0.9 * rows.count()))
+        k = math.floor(0.9 * rows.count() + 0.5)
     return sampling.weighted_split(rows.select("row_id", "w"), k, seed).select("row_id", "w", "selected")
 
 

@@ -94,7 +94,7 @@ def boosted_ensemble(spark: SparkSession, train: DataFrame, test: DataFrame, out
             .unionByName(test.select("row_id", "x", "label").withColumn("_train", F.lit(False))))
     state = init_state(rows, F.col("_train")).drop("_train").checkpoint()
     n = state.where("is_train").count()
-    k = int(round(sample_share * n))
+    k = math.floor(sample_share * n + 0.5)
     out = []
     for r in range(rounds):
         drawn = weighted_split(state.where("is_train").select("row_id", "w"), k, seed=seed * 1000 + r)
