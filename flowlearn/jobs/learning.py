@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlearn.functions.classes import BOT_FEATURES
 from flowlearn.functions.hashing import salt, uniform
 from flowlearn.jobs.bot import typed_flows
 from flowlearn.operators import learners, scoring
@@ -238,5 +237,3 @@ def self_training_committees(spark: SparkSession, data_dir: str, attempts: int =
     tests = [(b, s.where((F.col("batch_id") == F.lit(b)) & (F.col("role") == "test"))) for b in range(7)]
     return committees.self_training(spark, lab, tests, out_dir, attempts=attempts, trust=trust, seed=seed)
 
-
-FEATURE_NAMES = BOT_FEATURES

@@ -89,11 +89,11 @@ def confusion_matrix(predictions: DataFrame, keys: list[str], k: int = NUM_CLASS
     """Dense k x k counts of (actual label, predicted class) per group of ``keys``, zeros included.
 
     Counts are one grouped aggregate over the predictions; the grid comes from
-    exploding the k*k cells over the groups present in those (small) counts, so
-    the predictions are read once and there is no cross join.
+    exploding the k*k cells over the groups present in those (small) counts,
+    whose exchange Spark reuses for both branches, so there is no cross join.
     """
     counts = (predictions.groupBy(*keys, F.col(label).alias("label"), F.col(prediction).alias("prediction"))
-              .agg(F.count("*").alias("n"))).persist()
+              .agg(F.count("*").alias("n")))
     grid = (counts.select(*keys).distinct()
             .select(*keys, F.explode(_class_cells(k)).alias("cell"))
             .select(*keys, F.floor(F.col("cell") / F.lit(k)).cast("int").alias("label"),

@@ -75,6 +75,7 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
     Models go to ``models/``; each batch then commits one ledger record (member
     weight and holdout counts, model paths, the batch's curve row and its k*k
     confusion counts, all from one aggregate) under ``ledger/trial=/batch_id=``.
+    At the end the curve and confusion tables are written beside the ledger.
     Returns the ledger and its ``curve``, ``confusion`` and ``students`` views.
     """
     ledger_dir = os.path.join(out_dir, "ledger")
@@ -136,6 +137,8 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
                          (F.col("cell") % F.lit(k)).cast("int").alias("prediction"), "n"))
     students = ledger.where(F.col("student_path").isNotNull()).select("trial", "batch_id", "n_pseudo",
                                                                       "ensemble_accuracy")
+    curve.write.mode("overwrite").parquet(os.path.join(out_dir, "curve"))
+    confusion.write.mode("overwrite").parquet(os.path.join(out_dir, "confusion"))
     return {"ledger": ledger, "curve": curve, "confusion": confusion, "students": students}
 
 
