@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 STRICT_NUMBER = rf"^\s*([+-]?{_DECIMAL}|[+-]?NaN|[+-]?Infinity)\s*$"
+# The strict grammar without anchors or capturing groups, for matching many fields in one pattern.
+NUMBER_BODY = r"\s*(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|[+-]?NaN|[+-]?Infinity)\s*"
 LENIENT_NUMBER = rf"^\s*([+-]?{_DECIMAL}|(?i:nan)|[+-]?(?i:inf|infinity))\s*$"
 
 
@@ -39,8 +41,11 @@ def _to_double(text: Column) -> Column:
 
 
 def strict_double(text: Column) -> Column:
-    """The value of a strictly formed number, null for anything else."""
-    return F.when(is_strict_number(text), _to_double(text))
+    """The value of a strictly formed number, null for anything else.
+
+    Spark's cast reads every strict form exactly (blanks, signs, NaN, Infinity).
+    """
+    return F.when(is_strict_number(text), text.try_cast("double"))
 
 
 def lenient_double(text: Column) -> Column:
