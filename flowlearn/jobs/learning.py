@@ -8,6 +8,7 @@ naive Bayes is the exception, with a closed form.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,27 +146,31 @@ def _baseline(name: str):
 
 
 def retrain_baselines(spark: SparkSession, data_dir: str, learner: str = "naive_bayes",
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, threads: int = 4) -> DataFrame:
     """At each step i, refit the learner on labelled train rows of batches 0..i and score batch i's test rows.
 
     The training set grows by whole batches; fit seconds per step are written
-    beside the accuracies.
+    beside the accuracies (with concurrent steps they include waiting for
+    shared executors).
     """
     out_dir = out_dir or work_dir(spark, "baselines")
     s = samples(spark, data_dir).persist()
     steps = sorted(r[0] for r in s.select("batch_id").distinct().collect())
-    out = []
-    for i in steps:
+
+    def step(i):
         train = s.where((F.col("role") == "train") & (F.col("batch_id") <= F.lit(i)))
         test = s.where((F.col("role") == "test") & (F.col("batch_id") == F.lit(i)))
         if train.isEmpty():
-            continue
+            return None
         model, secs = timed(_baseline(learner).fit, train)
         r = (model.predict(test, "prediction")
              .agg(F.count("*").alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
              .first())
-        if r["n"]:
-            out.append((learner, int(i), int(r["n"]), float(r["a"]), float(secs)))
+        return (learner, int(i), int(r["n"]), float(r["a"]), float(secs)) if r["n"] else None
+
+    # steps are independent refits, so they run as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        out = [r for r in pool.map(step, steps) if r is not None]
     s.unpersist()
     table = spark.createDataFrame(out, "learner string, step int, n bigint, accuracy double, fit_seconds double")
     table.write.mode("overwrite").parquet(os.path.join(out_dir, "steps"))

@@ -105,12 +105,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def new_records(batch: DataFrame, batch_id: int, keys_dir: str) -> DataFrame:
-    """Records of this micro-batch not seen in earlier ones; copies inside the batch count once."""
+    """Records of this micro-batch not seen in earlier ones; copies inside the batch count once.
+
+    Only seen keys at or above the batch's lowest offset in each topic partition
+    can collide with it, so the anti-join reads just that recent slice of the
+    keys table (offset filters reach the Parquet scan), not the whole history.
+    """
     fresh = batch.dropDuplicates(RECORD_KEY)
     seen = read_keyed(batch.sparkSession, keys_dir, RECORD_KEY + ["batch_id"])
     if seen is None:
         return fresh
-    seen = seen.where(F.col("batch_id") != F.lit(int(batch_id))).select(*RECORD_KEY)
+    lows = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("_low"))
+    seen = (seen.where(F.col("batch_id") != F.lit(int(batch_id)))
+            .join(F.broadcast(lows), ["topic", "partition"])  # one row per topic partition
+            .where(F.col("offset") >= F.col("_low"))
+            .select(*RECORD_KEY))
     return fresh.join(seen, RECORD_KEY, "left_anti")
 
 
@@ -127,7 +136,8 @@ def run_stream(stream: DataFrame, out_dir: str, handler: Callable[[DataFrame, in
     def each(batch: DataFrame, batch_id: int) -> None:
         fresh = new_records(batch, batch_id, keys_dir).persist()
         handler(fresh, batch_id)
-        write_batch(fresh.select(*RECORD_KEY), keys_dir, batch_id)
+        write_batch(fresh.select(*RECORD_KEY).sortWithinPartitions("topic", "partition", "offset"),
+                    keys_dir, batch_id)
         fresh.unpersist()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
