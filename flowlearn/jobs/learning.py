@@ -43,6 +43,18 @@ def incremental_ensemble(spark: SparkSession, data_dir: str, trials: int = 1, ou
     return incremental.run_incremental(spark, samples(spark, data_dir), out_dir, trials, "weibull", seed=seed)["curve"]
 
 
+def incremental_ensemble_nb(spark: SparkSession, data_dir: str, trials: int = 1, out_dir: str | None = None,
+                            seed: int = 0) -> DataFrame:
+    """The incremental ensemble with multinomial naive Bayes as the per-batch learner.
+
+    Same split, Weibull weights and weighted vote as the forest run; naive
+    Bayes has a closed form, so the whole curve is exactly reproducible.
+    """
+    out_dir = out_dir or work_dir(spark, "incremental-nb")
+    return incremental.run_incremental(spark, samples(spark, data_dir), out_dir, trials, "weibull", seed=seed,
+                                       learner="naive_bayes")["curve"]
+
+
 def incremental_confusion(spark: SparkSession, data_dir: str, trials: int = 1, out_dir: str | None = None,
                           seed: int = 0) -> DataFrame:
     """The per-batch confusion matrices written by the incremental ensemble."""

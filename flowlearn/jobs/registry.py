@@ -48,4 +48,5 @@ JOBS = {
     "ingest_bot_flows": bot.ingest_bot_flows,
     "replicate_rows": bot.replicate_rows,
     "naive_bayes": learning.naive_bayes,
+    "incremental_ensemble_nb": learning.incremental_ensemble_nb,
 }

@@ -74,16 +74,30 @@ def _apply(model, df: DataFrame, out: str, features: str) -> DataFrame:
     return m.transform(df).withColumn(out, F.col("_pred").cast("int")).drop("_pred")
 
 
-def predict(model, df: DataFrame, out: str, x: str = "x") -> DataFrame:
-    """Adds ``out``: the model's class as int.  Raw scores and probabilities are not materialised."""
-    return _apply(model, df.withColumn("_features", to_vector(F.col(x))), out, "_features").drop("_features")
+def _to_codes(out: str, codes: list[int] | None) -> Column:
+    if codes is None:
+        return F.col(out)
+    return F.element_at(F.array(*[F.lit(int(c)) for c in codes]), F.col(out) + 1).cast("int")
 
 
-def predict_many(models, df: DataFrame, outs: list[str], x: str = "x") -> DataFrame:
+def predict(model, df: DataFrame, out: str, x: str = "x", codes: list[int] | None = None) -> DataFrame:
+    """Adds ``out``: the model's class as int.  Raw scores and probabilities are not materialised.
+
+    ``codes`` maps a model fitted on re-indexed classes (index i is codes[i]) back to class codes.
+    """
+    scored = _apply(model, df.withColumn("_features", to_vector(F.col(x))), out, "_features").drop("_features")
+    return scored.withColumn(out, _to_codes(out, codes)) if codes is not None else scored
+
+
+def predict_many(models, df: DataFrame, outs: list[str], x: str = "x",
+                 codes: list[list[int] | None] | None = None) -> DataFrame:
     """Adds one prediction column per model; the feature vector is built once for all of them."""
     scored = df.withColumn("_features", to_vector(F.col(x)))
-    for model, out in zip(models, outs):
+    codes = codes or [None] * len(outs)
+    for model, out, c in zip(models, outs, codes):
         scored = _apply(model, scored, out, "_features")
+        if c is not None:
+            scored = scored.withColumn(out, _to_codes(out, c))
     return scored.drop("_features")
 
 

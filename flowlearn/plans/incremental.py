@@ -27,7 +27,7 @@ import os
 import zlib
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import NaiveBayesModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ from flowlearn.functions.classes import NUM_CLASSES
 from flowlearn.functions.hashing import salt, uniform
 from flowlearn.functions.votes import class_totals_from_columns, positive_argmax
 from flowlearn.functions.weights import log_error_value, weibull_value
-from flowlearn.operators.learners import fit_forest, predict, predict_many
+from flowlearn.operators.learners import NaiveBayesClassifier, fit_forest, predict, predict_many
 from flowlearn.operators.ledger import read_keyed, write_keyed_part
 
 
@@ -46,6 +46,24 @@ class Member:
     kind: str
     model: object
     weight: float | None
+    codes: list[int] | None = None
+
+
+LEARNERS = ("forest", "naive_bayes")
+
+
+def _fit(learner: str, rows: DataFrame, seed: int):
+    """(model, codes): a forest over the six classes, or naive Bayes over the classes present."""
+    if learner == "forest":
+        return fit_forest(rows, seed=seed), None
+    if learner == "naive_bayes":
+        nb = NaiveBayesClassifier().fit(rows)
+        return nb.model, nb.classes
+    raise ValueError(f"learner must be one of {LEARNERS}")
+
+
+def _load(learner: str, path: str):
+    return (RandomForestClassificationModel if learner == "forest" else NaiveBayesModel).load(path)
 
 
 def _forest_seed(seed: int, trial: int, batch: int, kind: str) -> int:
@@ -64,12 +82,12 @@ def _weight(weighting: str, n_correct: int, n_eval: int, batch: int) -> float |
 
 RECORD_SCHEMA = ("trial int, batch_id int, weight double, n_correct bigint, n_eval bigint, model_path string, "
                  "student_path string, n bigint, single_accuracy double, ensemble_accuracy double, "
-                 "n_pseudo bigint, confusion array<bigint>")
+                 "n_pseudo bigint, confusion array<bigint>, codes array<int>")
 
 
 def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trials: int = 1,
                     weighting: str = "weibull", with_student: bool = False, seed: int = 0,
-                    holdout: float = 0.3, k: int = NUM_CLASSES) -> dict[str, DataFrame]:
+                    holdout: float = 0.3, k: int = NUM_CLASSES, learner: str = "forest") -> dict[str, DataFrame]:
     """Runs the incremental ensemble over ``samples`` (row_id, batch_id, role, x sanitised, label or null).
 
     Models go to ``models/``; each batch then commits one ledger record (member
@@ -80,7 +98,7 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
     """
     ledger_dir = os.path.join(out_dir, "ledger")
     batches = sorted(r[0] for r in samples.select("batch_id").distinct().collect())
-    done = read_keyed(spark, ledger_dir, ["trial", "batch_id", "weight", "model_path", "student_path"])
+    done = read_keyed(spark, ledger_dir, ["trial", "batch_id", "weight", "model_path", "student_path", "codes"])
     stored = {} if done is None else {(r["trial"], r["batch_id"]): r for r in done.collect()}
 
     for trial in range(trials):
@@ -88,9 +106,9 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
         for b in batches:
             if (trial, b) in stored:
                 row = stored[(trial, b)]
+                codes = list(row["codes"]) if row["codes"] is not None else None
                 if row["model_path"] is not None:
-                    members.append(Member(b, "member", RandomForestClassificationModel.load(row["model_path"]),
-                                          row["weight"]))
+                    members.append(Member(b, "member", _load(learner, row["model_path"]), row["weight"], codes))
                 if row["student_path"] is not None:
                     members.append(Member(b, "student", RandomForestClassificationModel.load(row["student_path"]),
                                           row["weight"]))
@@ -103,15 +121,15 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
             if fit_rows.isEmpty():
                 train.unpersist()
                 continue
-            model = fit_forest(fit_rows, seed=_forest_seed(seed, trial, b, "member"))
-            held = predict(model, train.where(~F.col("_fit")), "p")
+            model, codes = _fit(learner, fit_rows, _forest_seed(seed, trial, b, "member"))
+            held = predict(model, train.where(~F.col("_fit")), "p", codes=codes)
             h = held.agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first()
             n_eval, n_correct = int(h["n"]), int(h["c"] or 0)
             weight = _weight(weighting, n_correct, n_eval, b)
             path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "member")
             model.write().overwrite().save(path)
             train.unpersist()
-            own = Member(b, "member", model, weight)
+            own = Member(b, "member", model, weight, codes)
             members.append(own)
 
             test = batch.where(F.col("role") == "test").select("row_id", "x", "label").persist()
@@ -123,7 +141,7 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
             s = _score(test.where(F.col("label").isNotNull()), members, members.index(own), k)
             test.unpersist()
             record = [(trial, b, weight, n_correct, n_eval, path, student_path, s["n"], s["single"], s["ens"],
-                       n_pseudo, [int(s[f"c{i}"]) for i in range(k * k)])]
+                       n_pseudo, [int(s[f"c{i}"]) for i in range(k * k)], codes)]
             write_keyed_part(spark.createDataFrame(record, RECORD_SCHEMA), ledger_dir,
                              {"trial": trial, "batch_id": b})
 
@@ -145,7 +163,7 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
 def _score(rows: DataFrame, members: list[Member], own_index: int, k: int):
     """One aggregate over the batch's labelled test rows: count, both accuracies and the k*k confusion cells."""
     cols = [f"p{j}" for j in range(len(members))]
-    scored = predict_many([m.model for m in members], rows, cols)
+    scored = predict_many([m.model for m in members], rows, cols, codes=[m.codes for m in members])
     voting = [j for j, m in enumerate(members) if m.weight is not None]
     totals = class_totals_from_columns([cols[j] for j in voting], [members[j].weight for j in voting], k)
     tcols = [f"t{c}" for c in range(k)]
@@ -162,7 +180,8 @@ def _score(rows: DataFrame, members: list[Member], own_index: int, k: int):
 
 def _student(test: DataFrame, own: Member, path: str, seed: int) -> Member:
     """A forest fitted on every test row of the batch, labelled by the batch's member."""
-    pseudo = predict(own.model, test, "label_pseudo").select("x", F.col("label_pseudo").alias("label"))
+    pseudo = predict(own.model, test, "label_pseudo", codes=own.codes).select(
+        "x", F.col("label_pseudo").alias("label"))
     model = fit_forest(pseudo, seed=seed)
     model.write().overwrite().save(path)
     return Member(own.batch_id, "student", model, own.weight)
