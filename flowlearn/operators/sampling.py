@@ -49,12 +49,11 @@ def exponential_key(weight, key, seed: int, purpose: str = "draw"):
     return F.when(weight > 0, -F.log(u) / weight)
 
 
-def _kth_smallest(keyed: DataFrame, k: int, key: str) -> tuple[float, object]:
-    """The k-th smallest (_key, key) pair among rows with a non-null _key (1-based k)."""
+def _kth_smallest(keyed: DataFrame, k: int, key: str, m: int) -> tuple[float, object]:
+    """The k-th smallest (_key, key) pair among the ``m`` rows of ``keyed`` (all with a non-null _key)."""
     lo, hi = None, None  # candidate range: lo < _key <= hi
     need = k
     cand = keyed
-    m = cand.count()
     while True:
         if m <= DIRECT_ORDER_ROWS:
             last = (cand.select("_key", key).orderBy("_key", key).limit(need)
@@ -103,7 +102,7 @@ def weighted_split(df: DataFrame, k: int, seed: int = 0, key: str = "row_id", we
             raise ValueError(f"cannot draw {k} rows: only {n_pos} have a positive weight")
         if k <= 0:
             return keyed.drop("_key").withColumn(flag, F.lit(False))
-        cut_key, cut_id = _kth_smallest(positive, k, key)
+        cut_key, cut_id = _kth_smallest(positive, k, key, n_pos)
     finally:
         positive.unpersist()
     chosen = (F.col("_key") < F.lit(cut_key)) | ((F.col("_key") == F.lit(cut_key)) & (F.col(key) <= F.lit(cut_id)))
