@@ -97,8 +97,8 @@ def boosted_ensemble(spark: SparkSession, train: DataFrame, test: DataFrame, out
     k = math.floor(sample_share * n + 0.5)
     out = []
     for r in range(rounds):
-        drawn = weighted_split(state.where("is_train").select("row_id", "w"), k, seed=seed * 1000 + r)
-        fit_rows = state.where("is_train").join(drawn.where("selected").select("row_id"), "row_id")
+        # the draw flags the state's own training rows, so no join back is needed
+        fit_rows = weighted_split(state.where("is_train"), k, seed=seed * 1000 + r).where("selected")
         tree = fit_tree(fit_rows, depth=depth, bins=bins, impurity="gini", seed=seed * 1000 + r)
         tree.write().overwrite().save(os.path.join(out_dir, "trees", f"round={r}"))
         scored = predict(tree, state, "_tree")

@@ -95,3 +95,13 @@ def test_score_members_one_prediction_per_member_and_row(spark, sf_tiny):
     n_members = out.select("member_id").distinct().count()
     assert out.count() == n_rows * n_members
     assert out.groupBy("row_id", "member_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_boosted_ensemble_laws(spark, sf_tiny):
+    out = learning.boosted_ensemble(spark, sf_tiny, rounds=4).orderBy("round").toPandas()
+    assert 1 <= len(out) <= 4 and list(out["round"]) == list(range(len(out)))
+    assert ((out.epsilon >= 1e-10) & (out.epsilon <= 1 - 1e-10)).all()
+    assert np.allclose(out.vote_weight, np.log((1 - out.epsilon) / out.epsilon))
+    assert out.test_accuracy.between(0, 1).all()
+    if len(out) < 4:
+        assert out.ensemble_error.iloc[-1] == 0.0
