@@ -74,7 +74,11 @@ def test_boosting_replay_laws(spark, sf_small):
 
 def test_retrain_baselines_grow_by_batch(spark, sf_tiny):
     out = learning.retrain_baselines(spark, sf_tiny).toPandas()
-    assert (out.learner == "naive_bayes").all() and out.step.is_monotonic_increasing is not None
+    pdf = _labelled(spark, sf_tiny)
+    tests = pdf[pdf.role == "test"].groupby("batch_id").size()
+    assert (out.learner == "naive_bayes").all()
+    assert sorted(out.step) == sorted(tests.index)
+    assert all(r.n == tests[r.step] for r in out.itertuples())
     assert out.accuracy.between(0, 1).all()
 
 
