@@ -75,4 +75,5 @@ JOBS = {
     "stream_predict": streams.stream_predict,
     "stream_logistic_sgd": streams.stream_logistic_sgd,
     "stream_incremental_ensemble": streams.stream_incremental_ensemble,
+    "stream_quarantine": streams.stream_quarantine,
 }

@@ -69,3 +69,11 @@ def stream_incremental_ensemble(spark: SparkSession, data_dir: str, out_dir: str
     R.run_stream(_stream(spark, data_dir), out_dir, C.ensemble_handler(out_dir, seed=seed))
     t = spark.read.parquet(os.path.join(out_dir, "accuracy"))
     return t.select("window_start", "n_test", F.col("n_members").cast("int"), "ensemble_accuracy")
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct records that do not decode, with the first failing check as the reason."""
+    out_dir = out_dir or work_dir(spark, "stream-records")
+    R.run_stream(_stream(spark, data_dir), out_dir, C.records_handler(out_dir))
+    t = spark.read.parquet(os.path.join(out_dir, "quarantine"))
+    return t.select(*R.RECORD_KEY, "key", "value", "ts", "reason")
