@@ -2,7 +2,7 @@
 
 For each trial and each batch i in order:
 
-1. read batch i's labelled train rows once and split them 70/30 by a hash of
+1. read batch i once (cached), and split its labelled train rows 70/30 by a hash of
    (seed, trial, batch, row_id);
 2. fit a forest (2 entropy trees, depth 20, 34 bins) on the 70% and score it on
    the 30% (holdout accuracy a, error count e);
@@ -113,13 +113,14 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
                     members.append(Member(b, "student", RandomForestClassificationModel.load(row["student_path"]),
                                           row["weight"]))
                 continue
-            batch = samples.where(F.col("batch_id") == F.lit(b))
+            # the batch is read once and cached for its fit, holdout and test passes
+            batch = samples.where(F.col("batch_id") == F.lit(b)).persist()
             part = uniform(salt("holdout", seed, trial, b), F.col("row_id")) < F.lit(1.0 - holdout)
             train = (batch.where((F.col("role") == "train") & F.col("label").isNotNull())
-                     .withColumn("_fit", part).persist())
+                     .withColumn("_fit", part))
             fit_rows = train.where("_fit")
             if fit_rows.isEmpty():
-                train.unpersist()
+                batch.unpersist()
                 continue
             model, codes = _fit(learner, fit_rows, _forest_seed(seed, trial, b, "member"))
             held = predict(model, train.where(~F.col("_fit")), "p", codes=codes)
@@ -128,18 +129,17 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
             weight = _weight(weighting, n_correct, n_eval, b)
             path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "member")
             model.write().overwrite().save(path)
-            train.unpersist()
             own = Member(b, "member", model, weight, codes)
             members.append(own)
 
-            test = batch.where(F.col("role") == "test").select("row_id", "x", "label").persist()
+            test = batch.where(F.col("role") == "test").select("row_id", "x", "label")
             student_path, n_pseudo = None, None
             if with_student:
                 student_path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "student")
                 members.append(_student(test, own, student_path, _forest_seed(seed, trial, b, "student")))
                 n_pseudo = test.count()
             s = _score(test.where(F.col("label").isNotNull()), members, members.index(own), k)
-            test.unpersist()
+            batch.unpersist()
             record = [(trial, b, weight, n_correct, n_eval, path, student_path, s["n"], s["single"], s["ens"],
                        n_pseudo, [int(s[f"c{i}"]) for i in range(k * k)], codes)]
             write_keyed_part(spark.createDataFrame(record, RECORD_SCHEMA), ledger_dir,
