@@ -158,6 +158,12 @@ def _seed(*parts) -> int:
 def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads: int = 8):
     """One weighted forest per 10-second window of train records; test records scored by all members so far."""
     ledger_dir, acc_dir = os.path.join(out_dir, "ledger"), os.path.join(out_dir, "accuracy")
+    loaded: dict[str, object] = {}  # models already read back, by path, kept across micro-batches
+
+    def load(path: str):
+        if path not in loaded:
+            loaded[path] = RandomForestClassificationModel.load(path)
+        return loaded[path]
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
         spark = fresh.sparkSession
@@ -187,6 +193,7 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
             weight = weibull_value(s["c"] / s["n"], k) if s["n"] else None
             path = os.path.join(out_dir, "models", f"batch={batch_id}", f"member={k}")
             model.write().overwrite().save(path)
+            loaded[path] = model
             return ws, weight, path, model
 
         with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -196,7 +203,7 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
             if f is not None:
                 new.append((first_no + len(new), f[0], f[1], f[2], f[3]))
 
-        members = [(no, ws, w, RandomForestClassificationModel.load(p)) for no, ws, w, p in prior]
+        members = [(no, ws, w, load(p)) for no, ws, w, p in prior]
         members += [(no, ws, w, m) for no, ws, w, _, m in new]
         test = d.where(F.col("topic") == R.TEST_TOPIC).select("_key", "window_start", "x", "label")
         scored = _score_in_passes(test, members, first_no)

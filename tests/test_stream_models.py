@@ -53,3 +53,15 @@ def test_stream_predict_matches_dot_products(spark, sf_small):
     assert np.allclose(merged.margin.values, margins, rtol=1e-9, atol=1e-9)
     assert ((merged.margin > 0).astype(int) == merged.prediction).all()
     assert ((merged.label != 1).astype(int) == merged.target).all()
+
+
+def test_stream_ensemble_laws(spark, sf_tiny):
+    got = streams.stream_incremental_ensemble(spark, sf_tiny).orderBy("window_start").toPandas()
+    recs = R.decode(read_table(spark, sf_tiny, "stream_records").dropDuplicates(R.RECORD_KEY)).where("valid")
+    n_test = recs.where(F.col("topic") == R.TEST_TOPIC).count()
+    assert got.n_test.sum() == n_test
+    assert got.n_members.is_monotonic_increasing
+    assert got.ensemble_accuracy.between(0, 1).all()
+    n_train_windows = (recs.where(F.col("topic") == R.TRAIN_TOPIC)
+                       .select(R.window_start(F.col("ts"))).distinct().count())
+    assert got.n_members.max() <= n_train_windows
