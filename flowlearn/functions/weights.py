@@ -74,5 +74,15 @@ def weibull_value(accuracy: float, position: int, shape: float = WEIBULL_SHAPE,
     return (shape / scale) * z ** (shape - 1.0) * base ** (-(z ** shape)) * ratio ** position
 
 
+def log_weibull_value(accuracy: float, position: int, shape: float = WEIBULL_SHAPE, scale: float = WEIBULL_SCALE,
+                      base: float = WEIBULL_BASE, ratio: float = RECENCY_RATIO) -> float | None:
+    """ln of the Weibull weight; finite for any position, None when the weight is 0."""
+    z = accuracy / scale
+    if z <= 0:
+        return None
+    return (math.log(shape / scale) + (shape - 1.0) * math.log(z) - (z ** shape) * math.log(base)
+            + position * math.log(ratio))
+
+
 def log_error_value(n_errors: int) -> float:
     return math.log10(max(float(n_errors), 1.0))

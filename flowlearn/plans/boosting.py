@@ -83,11 +83,14 @@ def boosting_round(state: DataFrame, pred: Column, normalize: bool = True) -> tu
 
 
 def boosted_ensemble(spark: SparkSession, train: DataFrame, test: DataFrame, out_dir: str, rounds: int = 30,
-                     sample_share: float = 0.9, depth: int = 3, bins: int = 32, seed: int = 0) -> DataFrame:
+                     sample_share: float = 0.9, depth: int = 3, bins: int = 32, seed: int = 0,
+                     normalize: bool = True) -> DataFrame:
     """Boosts shallow trees over ``train`` (row_id, x, label) and scores ``test`` after every round.
 
     Trees and their vote weights are stored under ``out_dir``; the result has one
     row per round: round, epsilon, vote_weight, ensemble_error, test_accuracy.
+    With ``normalize`` false the weights are not renormalised after a round, so
+    epsilon and E are shares of a shrinking total rather than of one.
     """
     checkpoint_root(spark)
     rows = (train.select("row_id", "x", "label").withColumn("_train", F.lit(True))
@@ -102,7 +105,7 @@ def boosted_ensemble(spark: SparkSession, train: DataFrame, test: DataFrame, out
         tree = fit_tree(fit_rows, depth=depth, bins=bins, impurity="gini", seed=seed * 1000 + r)
         tree.write().overwrite().save(os.path.join(out_dir, "trees", f"round={r}"))
         scored = predict(tree, state, "_tree")
-        state, st = boosting_round(scored, F.col("_tree"))
+        state, st = boosting_round(scored, F.col("_tree"), normalize)
         state = state.drop("_tree").checkpoint()
         out.append((r, st["epsilon"], st["vote_weight"], st["ensemble_error"], st["test_accuracy"]))
         if st["ensemble_error"] == 0.0:

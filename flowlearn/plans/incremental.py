@@ -70,11 +70,12 @@ def _forest_seed(seed: int, trial: int, batch: int, kind: str) -> int:
     return zlib.crc32(salt("forest", seed, trial, batch, kind).encode()) & 0x7FFFFFFF
 
 
-def _weight(weighting: str, n_correct: int, n_eval: int, batch: int) -> float | None:
+def _weight(weighting: str, n_correct: int, n_eval: int, batch: int, denominator: int | None = None) -> float | None:
+    """The member's weight; accuracy is n_correct over the holdout size, or over a fixed ``denominator``."""
     if n_eval == 0:
         return None
     if weighting == "weibull":
-        return weibull_value(n_correct / n_eval, batch)
+        return weibull_value(n_correct / (denominator or n_eval), batch)
     if weighting == "log_error":
         return log_error_value(n_eval - n_correct)
     raise ValueError("weighting must be weibull or log_error")
@@ -87,13 +88,16 @@ RECORD_SCHEMA = ("trial int, batch_id int, weight double, n_correct bigint, n_ev
 
 def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trials: int = 1,
                     weighting: str = "weibull", with_student: bool = False, seed: int = 0,
-                    holdout: float = 0.3, k: int = NUM_CLASSES, learner: str = "forest") -> dict[str, DataFrame]:
+                    holdout: float = 0.3, k: int = NUM_CLASSES, learner: str = "forest",
+                    denominator: int | None = None) -> dict[str, DataFrame]:
     """Runs the incremental ensemble over ``samples`` (row_id, batch_id, role, x sanitised, label or null).
 
     Models go to ``models/``; each batch then commits one ledger record (member
     weight and holdout counts, model paths, the batch's curve row and its k*k
     confusion counts, all from one aggregate) under ``ledger/trial=/batch_id=``.
     At the end the curve and confusion tables are written beside the ledger.
+    ``denominator`` fixes the holdout accuracy's divisor (e.g. 300) instead of
+    the holdout's real size, which can give accuracies above 1.
     Returns the ledger and its ``curve``, ``confusion`` and ``students`` views.
     """
     ledger_dir = os.path.join(out_dir, "ledger")
@@ -126,7 +130,7 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
             held = predict(model, train.where(~F.col("_fit")), "p", codes=codes)
             h = held.agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first()
             n_eval, n_correct = int(h["n"]), int(h["c"] or 0)
-            weight = _weight(weighting, n_correct, n_eval, b)
+            weight = _weight(weighting, n_correct, n_eval, b, denominator)
             path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "member")
             model.write().overwrite().save(path)
             own = Member(b, "member", model, weight, codes)

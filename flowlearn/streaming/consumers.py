@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowlearn.functions.hashing import salt, uniform
 from flowlearn.functions.votes import class_totals_from_columns, positive_argmax
-from flowlearn.functions.weights import weibull_value
+from flowlearn.functions.weights import log_weibull_value
 from flowlearn.operators.learners import fit_forest, predict, predict_many
 from flowlearn.operators.ledger import read_keyed
 from flowlearn.streaming import records as R
@@ -167,11 +167,11 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
         spark = fresh.sparkSession
-        ledger = read_keyed(spark, ledger_dir, ["member_no", "window_start", "weight", "model_path", "batch_id"])
+        ledger = read_keyed(spark, ledger_dir, ["member_no", "window_start", "log_weight", "model_path", "batch_id"])
         if ledger is not None and not ledger.where(F.col("batch_id") == F.lit(int(batch_id))).isEmpty():
             return  # this micro-batch is already in the ledger
         prior = [] if ledger is None else sorted(
-            (r["member_no"], r["window_start"], r["weight"], r["model_path"]) for r in ledger.collect())
+            (r["member_no"], r["window_start"], r["log_weight"], r["model_path"]) for r in ledger.collect())
         d = (_decoded(fresh).where("valid")
              .select(R.window_start(F.col("ts")).alias("window_start"), "topic", "partition", "offset",
                      R.features(F.col("x")).alias("x"), "label")
@@ -190,7 +190,9 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
             model = fit_forest(rows.where("_fit"), seed=_seed("stream-forest", seed, ws.isoformat()))
             s = (predict(model, rows.where(~F.col("_fit")), "p")
                  .agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first())
-            weight = weibull_value(s["c"] / s["n"], k) if s["n"] else None
+            # ln of the weight: the recency factor 1.04^k outgrows doubles after some 18,000 members
+            weight = log_weibull_value(s["c"] / s["n"], k) if s["n"] and s["c"] else (
+                float("-inf") if s["n"] else None)
             path = os.path.join(out_dir, "models", f"batch={batch_id}", f"member={k}")
             model.write().overwrite().save(path)
             loaded[path] = model
@@ -212,7 +214,8 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
                     F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("ensemble_accuracy")))
         R.write_batch(acc, acc_dir, batch_id)
         rows = [(no, ws, w, p) for no, ws, w, p, _ in new]
-        table = spark.createDataFrame(rows, "member_no int, window_start timestamp, weight double, model_path string")
+        table = spark.createDataFrame(rows, "member_no int, window_start timestamp, log_weight double, "
+                                            "model_path string")
         R.write_batch(table, ledger_dir, batch_id)
         d.unpersist()
 
@@ -228,6 +231,14 @@ def _score_in_passes(test: DataFrame, members: list, first_new: int) -> DataFram
     however many members there are.
     """
     k = 6
+    logs = [w for _, _, w, _ in members if w is not None and w != float("-inf")]
+    # weights are exp(log weight); past the range of doubles all are scaled by one common factor,
+    # which leaves every vote unchanged
+    shift = max(0.0, max(logs) - 700.0) if logs else 0.0
+
+    def weight(lw):
+        return 0.0 if lw is None or lw == float("-inf") else math.exp(lw - shift)
+
     acc = test.select("_key", "window_start", "label", "x",
                       *[F.lit(0.0).alias(f"t{c}") for c in range(k)], F.lit(0).alias("n_members"))
     for start in range(0, len(members), MEMBERS_PER_PASS):
@@ -236,7 +247,7 @@ def _score_in_passes(test: DataFrame, members: list, first_new: int) -> DataFram
         scored = predict_many([m for _, _, _, m in chunk], acc, outs)
         active = [F.col("window_start") >= F.lit(ws) if no >= first_new else F.lit(True) for no, ws, _, _ in chunk]
         preds = [F.when(a, F.col(o)) for a, o in zip(active, outs)]
-        totals = class_totals_from_columns(preds, [w if w is not None else 0.0 for _, _, w, _ in chunk])
+        totals = class_totals_from_columns(preds, [weight(w) for _, _, w, _ in chunk])
         n_active = sum((F.when(a, 1).otherwise(0) for a in active), F.lit(0))
         acc = scored.select(
             "_key", "window_start", "label", "x",
