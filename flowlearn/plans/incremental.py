@@ -1,9 +1,8 @@
 """The incremental ensemble: one small forest per batch, weighted and combined by vote.
 
-For each trial and each batch i in order:
+For each batch i in order (read once and cached), and each trial:
 
-1. read batch i once (cached), and split its labelled train rows 70/30 by a hash of
-   (seed, trial, batch, row_id);
+1. split batch i's labelled train rows 70/30 by a hash of (seed, trial, batch, row_id);
 2. fit a forest (2 entropy trees, depth 20, 34 bins) on the 70% and score it on
    the 30% (holdout accuracy a, error count e);
 3. weigh it: Weibull 3a^2 2.71^(-a^3) 1.04^i, or log10(max(e, 1));
@@ -105,49 +104,31 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
     done = read_keyed(spark, ledger_dir, ["trial", "batch_id", "weight", "model_path", "student_path", "codes"])
     stored = {} if done is None else {(r["trial"], r["batch_id"]): r for r in done.collect()}
 
-    for trial in range(trials):
-        members: list[Member] = []
-        for b in batches:
+    members: dict[int, list[Member]] = {trial: [] for trial in range(trials)}
+    for b in batches:
+        # batches in order, each read once and cached for every trial's fit, holdout and test passes
+        batch = None
+        for trial in range(trials):
             if (trial, b) in stored:
                 row = stored[(trial, b)]
                 codes = list(row["codes"]) if row["codes"] is not None else None
                 if row["model_path"] is not None:
-                    members.append(Member(b, "member", _load(learner, row["model_path"]), row["weight"], codes))
+                    members[trial].append(Member(b, "member", _load(learner, row["model_path"]), row["weight"],
+                                                 codes))
                 if row["student_path"] is not None:
-                    members.append(Member(b, "student", RandomForestClassificationModel.load(row["student_path"]),
-                                          row["weight"]))
+                    members[trial].append(Member(b, "student",
+                                                 RandomForestClassificationModel.load(row["student_path"]),
+                                                 row["weight"]))
                 continue
-            # the batch is read once and cached for its fit, holdout and test passes
-            batch = samples.where(F.col("batch_id") == F.lit(b)).persist()
-            part = uniform(salt("holdout", seed, trial, b), F.col("row_id")) < F.lit(1.0 - holdout)
-            train = (batch.where((F.col("role") == "train") & F.col("label").isNotNull())
-                     .withColumn("_fit", part))
-            fit_rows = train.where("_fit")
-            if fit_rows.isEmpty():
-                batch.unpersist()
-                continue
-            model, codes = _fit(learner, fit_rows, _forest_seed(seed, trial, b, "member"))
-            held = predict(model, train.where(~F.col("_fit")), "p", codes=codes)
-            h = held.agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first()
-            n_eval, n_correct = int(h["n"]), int(h["c"] or 0)
-            weight = _weight(weighting, n_correct, n_eval, b, denominator)
-            path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "member")
-            model.write().overwrite().save(path)
-            own = Member(b, "member", model, weight, codes)
-            members.append(own)
-
-            test = batch.where(F.col("role") == "test").select("row_id", "x", "label")
-            student_path, n_pseudo = None, None
-            if with_student:
-                student_path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "student")
-                members.append(_student(test, own, student_path, _forest_seed(seed, trial, b, "student")))
-                n_pseudo = test.count()
-            s = _score(test.where(F.col("label").isNotNull()), members, members.index(own), k)
+            if batch is None:
+                batch = samples.where(F.col("batch_id") == F.lit(b)).persist()
+            record = _batch_step(spark, batch, members[trial], out_dir, trial, b, seed, holdout, weighting,
+                                 denominator, learner, with_student, k)
+            if record is not None:
+                write_keyed_part(spark.createDataFrame([record], RECORD_SCHEMA), ledger_dir,
+                                 {"trial": trial, "batch_id": b})
+        if batch is not None:
             batch.unpersist()
-            record = [(trial, b, weight, n_correct, n_eval, path, student_path, s["n"], s["single"], s["ens"],
-                       n_pseudo, [int(s[f"c{i}"]) for i in range(k * k)], codes)]
-            write_keyed_part(spark.createDataFrame(record, RECORD_SCHEMA), ledger_dir,
-                             {"trial": trial, "batch_id": b})
 
     ledger = _read(spark, ledger_dir, RECORD_SCHEMA)
     curve = (ledger.where(F.col("n") > 0)
@@ -164,6 +145,36 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
     return {"ledger": ledger, "curve": curve, "confusion": confusion, "students": students}
 
 
+def _batch_step(spark, batch: DataFrame, members: list[Member], out_dir: str, trial: int, b: int, seed: int,
+                holdout: float, weighting: str, denominator: int | None, learner: str, with_student: bool,
+                k: int) -> tuple | None:
+    """Fits one trial's member for batch b, scores the batch's test rows and returns its ledger record."""
+    part = uniform(salt("holdout", seed, trial, b), F.col("row_id")) < F.lit(1.0 - holdout)
+    train = batch.where((F.col("role") == "train") & F.col("label").isNotNull()).withColumn("_fit", part)
+    fit_rows = train.where("_fit")
+    if fit_rows.isEmpty():
+        return None
+    model, codes = _fit(learner, fit_rows, _forest_seed(seed, trial, b, "member"))
+    held = predict(model, train.where(~F.col("_fit")), "p", codes=codes)
+    h = held.agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first()
+    n_eval, n_correct = int(h["n"]), int(h["c"] or 0)
+    weight = _weight(weighting, n_correct, n_eval, b, denominator)
+    path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "member")
+    model.write().overwrite().save(path)
+    own = Member(b, "member", model, weight, codes)
+    members.append(own)
+
+    test = batch.where(F.col("role") == "test").select("row_id", "x", "label")
+    student_path, n_pseudo = None, None
+    if with_student:
+        student_path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "student")
+        members.append(_student(test, own, student_path, _forest_seed(seed, trial, b, "student")))
+        n_pseudo = test.count()
+    s = _score(test.where(F.col("label").isNotNull()), members, members.index(own), k)
+    return (trial, b, weight, n_correct, n_eval, path, student_path, s["n"], s["single"], s["ens"],
+            n_pseudo, [int(s[f"c{i}"]) for i in range(k * k)], codes)
+
+
 def _score(rows: DataFrame, members: list[Member], own_index: int, k: int):
     """One aggregate over the batch's labelled test rows: count, both accuracies and the k*k confusion cells."""
     cols = [f"p{j}" for j in range(len(members))]
