@@ -32,6 +32,7 @@ from flowlearn.functions.weights import ERROR_CEIL, ERROR_FLOOR
 from flowlearn.operators.learners import fit_tree, predict
 from flowlearn.operators.sampling import weighted_split
 from flowlearn.session import checkpoint_root
+from flowlearn.sources.tables import bounded_broadcast
 
 TOTALS = [f"t{c}" for c in range(NUM_CLASSES)]
 
@@ -122,23 +123,60 @@ def replay(spark: SparkSession, rows: DataFrame, member_votes: DataFrame, member
     ``rows`` are the boosting rows (row_id, label); ``member_votes`` the votes
     (row_id, member_id, prediction); ``members`` (member_id, position).  Each
     row's votes are gathered once into a position -> prediction map (bounded by
-    the number of members), so rounds need no further joins.
+    the number of members), so rounds need no further joins.  Because every
+    member's votes are known in advance, one aggregate per round yields both
+    the ensemble's error and the next member's weighted error (split by whether
+    the ensemble was right, then rescaled by the reweighting), so the rows are
+    read once per round.
     """
     checkpoint_root(spark)
     order = [(int(r["position"]), int(r["member_id"])) for r in
              members.select("position", "member_id").orderBy("position", "member_id").collect()]
-    pos = F.broadcast(members.select("member_id", "position"))
+    pos = bounded_broadcast(members.select("member_id", "position"))
     votes = (member_votes.join(pos, "member_id")
              .groupBy("row_id")
              .agg(F.map_from_entries(F.collect_list(F.struct("position", "prediction"))).alias("pv")))
     state = init_state(rows.join(votes, "row_id", "left"), F.lit(True)).checkpoint()
     out = []
+    if not order:
+        return spark.createDataFrame(out, REPLAY_SCHEMA)
+
+    def wrong(position: int):
+        return F.coalesce(F.try_element_at(F.col("pv"), F.lit(position)) != F.col("label"), F.lit(True))
+
+    first = state.agg(F.sum(F.when(wrong(order[0][0]), F.col("w")).otherwise(0.0)).alias("ew"),
+                      F.sum("w").alias("sw")).first()
+    eps = _clamp((first["ew"] or 0.0) / first["sw"]) if first["sw"] else ERROR_CEIL
     for r, (position, member_id) in enumerate(order):
-        state, st = boosting_round(state, F.try_element_at(F.col("pv"), F.lit(position)))
-        state = state.checkpoint()
-        out.append((r, member_id, st["epsilon"], st["beta"], st["vote_weight"], st["ensemble_error"],
-                    st["member_accuracy"], st["ensemble_accuracy"]))
-        if st["ensemble_error"] == 0.0:
+        beta = eps / (1.0 - eps)
+        alpha = math.log(1.0 / beta)
+        pred = F.try_element_at(F.col("pv"), F.lit(position))
+        updated = [F.when(pred == F.lit(c), F.coalesce(F.col(t), F.lit(0.0)) + F.lit(alpha)).otherwise(F.col(t))
+                   .alias(t) for c, t in enumerate(TOTALS)]
+        s = state.select(*[c for c in state.columns if c not in TOTALS], *updated)
+        s = s.withColumn("_right", signed_argmax([F.round(F.col(t), ROUND_DIGITS) for t in TOTALS]) == F.col("label"))
+        right = F.col("_right")
+        nxt = wrong(order[r + 1][0]) if r + 1 < len(order) else F.lit(False)
+        a = s.agg(F.sum("w").alias("sw"),
+                  F.sum(F.when(~right, F.col("w")).otherwise(0.0)).alias("ew"),
+                  F.count("*").alias("n"), F.count_if(right).alias("ens_right"),
+                  F.count_if(F.coalesce(pred == F.col("label"), F.lit(False))).alias("member_right"),
+                  F.sum(F.when(right & nxt, F.col("w")).otherwise(0.0)).alias("next_right"),
+                  F.sum(F.when(~right & nxt, F.col("w")).otherwise(0.0)).alias("next_wrong")).first()
+        sw, ew = a["sw"] or 0.0, a["ew"] or 0.0
+        e_raw = ew / sw if sw else 1.0
+        e = _clamp(e_raw)
+        big_b = e / (1.0 - e)
+        norm = (sw - ew) * big_b + ew
+        out.append((r, member_id, eps, beta, alpha, e_raw, a["member_right"] / a["n"] if a["n"] else None,
+                    a["ens_right"] / a["n"] if a["n"] else None))
+        if e_raw == 0.0:
             break
-    return spark.createDataFrame(out, "round int, member_id int, epsilon double, beta double, vote_weight double, "
-                                      "ensemble_error double, member_accuracy double, ensemble_accuracy double")
+        eps = _clamp(((a["next_right"] or 0.0) * big_b + (a["next_wrong"] or 0.0)) / norm) if norm else ERROR_CEIL
+        state = (s.withColumn("w", F.when(right, F.col("w") * F.lit(big_b)).otherwise(F.col("w")) / F.lit(norm))
+                 .drop("_right").checkpoint())
+    return spark.createDataFrame(out, REPLAY_SCHEMA)
+
+
+REPLAY_SCHEMA = ("round int, member_id int, epsilon double, beta double, vote_weight double, "
+                 "ensemble_error double, member_accuracy double, ensemble_accuracy double")
