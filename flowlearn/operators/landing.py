@@ -6,17 +6,15 @@ each partition, the result is checkpointed (fixing partition contents), then a
 small aggregate counts rows per partition and each row's index is its
 partition's offset plus its position in the partition.
 
-``ingest_new_files`` appends only files not yet recorded in a manifest, and
-records a file only after its rows are written, so a rerun over the same files
-leaves the tables unchanged and new files append without rewriting earlier
-batches.
+``new_files`` keeps only files not yet recorded in a manifest and
+``record_files`` records them after their rows are written, so a rerun over
+the same files leaves the tables unchanged and new files append without
+rewriting earlier batches.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlearn.operators.ledger import read_keyed
@@ -65,8 +63,3 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
-
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if "://" not in path and not os.path.isdir(path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)

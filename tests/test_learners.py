@@ -109,3 +109,13 @@ def test_boosted_ensemble_laws(spark, sf_tiny):
     assert out.test_accuracy.between(0, 1).all()
     if len(out) < 4:
         assert out.ensemble_error.iloc[-1] == 0.0
+
+
+def test_student_model_counts_every_test_row(spark, sf_tiny):
+    out = learning.student_model(spark, sf_tiny).toPandas()
+    rows = read_table(spark, sf_tiny, "flow_samples").where("role = 'test'").groupBy("batch_id").count().toPandas()
+    n_test = dict(zip(rows.batch_id, rows["count"]))
+    assert len(out) > 0
+    for r in out.itertuples():
+        assert r.n_pseudo == n_test[r.batch_id]
+        assert 0.0 <= r.ensemble_accuracy <= 1.0
