@@ -22,6 +22,7 @@ JOBS = {
     "pseudo_label": votes.pseudo_label,
     "learning_curve": votes.learning_curve,
     "trial_mean": votes.trial_mean,
+    "member_aging": votes.member_aging,
     "weighting_comparison": votes.weighting_comparison,
     "confusion_matrix": votes.confusion_matrix,
     "per_class_metrics": votes.per_class_metrics,

@@ -136,6 +136,13 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         "trial", "batch_id", "n", "single_accuracy", "ensemble_accuracy", "ensemble_error")
 
 
+def member_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of every incremental member on its own and each later test batch, by age in batches."""
+    votes, labels = _inputs(spark, data_dir)
+    members = read_members(spark, data_dir, "incremental")
+    return metrics.member_aging(votes, members, labels, registry_rows=members.count())
+
+
 def trial_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curves averaged per batch over trials."""
     return metrics.trial_mean(learning_curve(spark, data_dir))

@@ -48,6 +48,25 @@ def ensemble_row_votes(votes: DataFrame, members: DataFrame, labels: DataFrame,
                     (F.col("has_own") == 1).alias("has_own"), "own_prediction", *preds)
 
 
+def member_aging(votes: DataFrame, members: DataFrame, labels: DataFrame, registry_rows: int | None = None) -> DataFrame:
+    """Per member and later test batch: how its accuracy changes with the batch's age.
+
+    One aggregate over the member's votes on labelled test rows of its own and
+    later batches; ``age`` is the number of batches since the member was fitted.
+    """
+    m = bounded_broadcast(members.select("member_id", "trial", F.col("batch_id").alias("member_batch")),
+                          rows=registry_rows)
+    rows = labels.where((F.col("role") == "test") & F.col("label").isNotNull()).select("row_id", "batch_id", "label")
+    return (votes.join(m, "member_id").join(rows, "row_id")
+            .where(F.col("batch_id") >= F.col("member_batch"))
+            .groupBy("trial", "member_id", "member_batch", "batch_id")
+            .agg(F.count("*").alias("n"),
+                 F.avg(F.coalesce(F.col("prediction") == F.col("label"), F.lit(False)).cast("double")).alias("accuracy"))
+            .select(F.col("trial").cast("int"), F.col("member_id").cast("int"), F.col("member_batch").cast("int"),
+                    F.col("batch_id").cast("int"), (F.col("batch_id") - F.col("member_batch")).cast("int").alias("age"),
+                    "n", "accuracy"))
+
+
 def _share(hit: Column) -> Column:
     return F.avg(hit.cast("double"))
 
