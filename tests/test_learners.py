@@ -119,3 +119,13 @@ def test_student_model_counts_every_test_row(spark, sf_tiny):
     for r in out.itertuples():
         assert r.n_pseudo == n_test[r.batch_id]
         assert 0.0 <= r.ensemble_accuracy <= 1.0
+
+
+def test_accuracy_floors(spark, sf_small):
+    m = learning.mlp(spark, sf_small).toPandas()
+    assert (m.prediction == m.label_index).mean() > m.label_index.value_counts(normalize=True).max() + 0.1
+    s = learning.linear_svm(spark, sf_small).toPandas()
+    assert (s.prediction == s.label).mean() > s.label.value_counts(normalize=True).max() + 0.1
+    r = learning.random_forest(spark, sf_small).toPandas()
+    t = r[r.role == "test"]
+    assert (t.prediction == t.label).mean() > t.label.value_counts(normalize=True).max() + 0.1
