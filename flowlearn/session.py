@@ -33,11 +33,17 @@ def local_session(app: str = "flowlearn", cores: str = "*", shuffle_partitions:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a fresh private one is set only when none is configured."""
+    """The shared checkpoint folder; a fresh private one is set only for a local session without one.
+
+    On a cluster a machine-local folder would lose checkpoints and stored models
+    with the machine, so a missing setting is an error there.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="flowlearn-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
