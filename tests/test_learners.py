@@ -129,3 +129,34 @@ def test_accuracy_floors(spark, sf_small):
     r = learning.random_forest(spark, sf_small).toPandas()
     t = r[r.role == "test"]
     assert (t.prediction == t.label).mean() > t.label.value_counts(normalize=True).max() + 0.1
+
+
+def test_forest_curve_matches_its_stored_members(spark, sf_tiny, tmp_path):
+    import os
+
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    from flowlearn.operators.learners import predict
+
+    out = str(tmp_path / "run")
+    curve = learning.incremental_ensemble(spark, sf_tiny, out_dir=out).toPandas().set_index("batch_id")
+    ledger = spark.read.parquet(os.path.join(out, "ledger")).toPandas().sort_values("batch_id")
+    rows = learning.samples(spark, sf_tiny).where("role = 'test'")
+    for b in curve.index:
+        test = rows.where(F.col("batch_id") == int(b)).select("row_id", "x", "label")
+        votes = test.select("row_id", "label").toPandas().set_index("row_id")
+        members = ledger[ledger.batch_id <= b]
+        for m in members.itertuples():
+            p = predict(RandomForestClassificationModel.load(m.model_path), test, "p").select("row_id", "p").toPandas()
+            votes[f"m{m.batch_id}"] = p.set_index("row_id").p
+        totals = np.zeros((len(votes), 6))
+        for m in members.itertuples():
+            if m.weight is not None and not np.isnan(m.weight):
+                for c in range(6):
+                    totals[:, c] += np.where(votes[f"m{m.batch_id}"].values == c, m.weight, 0.0)
+        totals = np.round(totals, 6)
+        best = totals.max(axis=1)
+        ens = np.where(best > 0, totals.argmax(axis=1), 0)
+        assert curve.loc[b, "n"] == len(votes)
+        assert curve.loc[b, "ensemble_accuracy"] == pytest.approx((ens == votes.label.values).mean())
+        assert curve.loc[b, "single_accuracy"] == pytest.approx((votes[f"m{b}"] == votes.label).mean())
