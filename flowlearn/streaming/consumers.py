@@ -208,11 +208,14 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
         members = [(no, ws, w, load(p)) for no, ws, w, p in prior]
         members += [(no, ws, w, m) for no, ws, w, _, m in new]
         test = d.where(F.col("topic") == R.TEST_TOPIC).select("_key", "window_start", "x", "label")
-        scored = _score_in_passes(test, members, first_no)
+        cached: list[DataFrame] = []
+        scored = _score_in_passes(test, members, first_no, cached)
         acc = (scored.groupBy("window_start")
                .agg(F.count("*").alias("n_test"), F.max("n_members").cast("int").alias("n_members"),
                     F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("ensemble_accuracy")))
         R.write_batch(acc, acc_dir, batch_id)
+        for frame in cached:
+            frame.unpersist()
         rows = [(no, ws, w, p) for no, ws, w, p, _ in new]
         table = spark.createDataFrame(rows, "member_no int, window_start timestamp, log_weight double, "
                                             "model_path string")
@@ -222,13 +225,14 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
     return handle
 
 
-def _score_in_passes(test: DataFrame, members: list, first_new: int) -> DataFrame:
+def _score_in_passes(test: DataFrame, members: list, first_new: int, cached: list) -> DataFrame:
     """Weighted vote of the members whose window precedes or equals each record's window.
 
     Members of earlier micro-batches vote on every record; a new member only on
     records of its own window or later.  Members are applied in passes of
     MEMBERS_PER_PASS, each pass adding its class totals, so the plan stays small
-    however many members there are.
+    however many members there are.  Each pass's totals are cached (and listed
+    in ``cached`` for the caller to release once the batch is written).
     """
     k = 6
     logs = [w for _, _, w, _ in members if w is not None and w != float("-inf")]
@@ -253,5 +257,6 @@ def _score_in_passes(test: DataFrame, members: list, first_new: int) -> DataFram
             "_key", "window_start", "label", "x",
             *[(F.col(f"t{c}") + F.coalesce(totals[c], F.lit(0.0))).alias(f"t{c}") for c in range(k)],
             (F.col("n_members") + n_active).alias("n_members")).persist()
+        cached.append(acc)
     return acc.select("window_start", "label", "n_members",
                       positive_argmax([F.round(F.col(f"t{c}"), 6) for c in range(k)]).alias("prediction"))
