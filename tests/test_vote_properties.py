@@ -58,3 +58,32 @@ def test_logged_votes_match_brute_force(spark):
     for row in range(300):
         mine = [(p, member_weight[m]) for r, m, p in log if r == row]
         assert got[row] == _brute([p for p, _ in mine], [w for _, w in mine], False)
+
+
+def test_majority_votes_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    committee_of = {m: m % 3 for m in range(15)}
+    log = []
+    for row in range(250):
+        for m in rng.choice(15, size=int(rng.integers(1, 10)), replace=False):
+            log.append((row, int(m), None if rng.random() < 0.15 else int(rng.integers(0, 6))))
+    votes = spark.createDataFrame(log, "row_id long, member_id int, prediction int")
+    members = spark.createDataFrame(list(committee_of.items()), "member_id int, committee_id int")
+    got = {(r["committee_id"], r["row_id"]): (r["prediction"], r["n_votes"])
+           for r in voting.majority_vote(votes, members).collect()}
+    want = {}
+    for r, m, p in log:
+        want.setdefault((committee_of[m], r), []).append(p)
+    assert set(got) == set(want)
+    for key, preds in want.items():
+        assert got[key] == (_brute(preds, [1.0] * len(preds), True), sum(p is not None for p in preds))
+
+
+def test_three_way_split(spark):
+    from flowlearn.operators.sampling import random_split
+    ids = spark.range(30000).select(F.col("id").alias("row_id"))
+    sizes = {r["part"]: r["n"] for r in random_split(ids, (0.5, 0.3, 0.2), seed=4)
+             .groupBy("part").agg(F.count("*").alias("n")).collect()}
+    n = 30000
+    for part, f in enumerate((0.5, 0.3, 0.2)):
+        assert abs(sizes[part] - f * n) <= 5 * np.sqrt(n * f * (1 - f))
