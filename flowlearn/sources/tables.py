@@ -45,13 +45,11 @@ def sample_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_votes(votes: DataFrame) -> DataFrame:
     """One vote per (row_id, member_id): logged copies count once.
 
-    Hash-partitioning by row_id first makes the de-duplication a partition-local
-    aggregate and leaves the votes partitioned for the join with the samples on
-    row_id, so the vote log crosses the network once.
+    The de-duplication is an aggregate with a map-side partial step, so copies
+    collapse inside each task before anything is shuffled; even a vote copied
+    millions of times reaches the exchange at most once per task.
     """
-    return (votes.select("row_id", "member_id", "prediction")
-            .repartition("row_id")
-            .dropDuplicates(["row_id", "member_id"]))
+    return votes.select("row_id", "member_id", "prediction").dropDuplicates(["row_id", "member_id"])
 
 
 def read_votes(spark: SparkSession, data_dir: str) -> DataFrame:
