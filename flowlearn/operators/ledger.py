@@ -12,21 +12,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path) and any(not f.startswith((".", "_")) for f in os.listdir(path))
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+from flowlearn.session import has_data
 
 
 def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    if not _exists(spark, path):
+    if not has_data(spark, path):
         return None
     return spark.read.parquet(path).select(*columns)
 

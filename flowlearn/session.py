@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "flowlearn", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -50,9 +50,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and the filesystem that Spark itself uses for it (HDFS, an object store, a local disk)."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder with at least one visible file or folder in it."""
+    folder, fs = _hadoop_path(spark, path)
+    if not fs.exists(folder):
+        return False
+    return any(not f.getPath().getName().startswith((".", "_")) for f in fs.listStatus(folder))
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run of a job."""
     path = os.path.join(checkpoint_root(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    folder, fs = _hadoop_path(spark, path)
+    fs.mkdirs(folder)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to a new folder below the shared checkpoint folder and returns the written table.
+
+    Later steps read the files instead of repeating the work, and still find
+    them after an executor is lost.
+    """
+    spark = df.sparkSession
+    path = os.path.join(work_dir(spark, name), "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
