@@ -21,6 +21,8 @@ from flowlearn.llm.word_cache import WordCache
 
 # White space outside ASCII, control characters that count as white space, and marks that join the letter before.
 _UNUSUAL = re.compile("[\x1c-\x1f\x85\xa0\u0300-\u036f\u1680\u2000-\u200f\u2028-\u202f\u205f\u3000\ufeff]")
+# Marks that never join the letters before them in one token.
+_MARKS = ".,;:!?*#$%&|()\"-"
 # Letters that Python and the library turn into the same small ones.
 _LATIN = re.compile("[\x00-\u012f\u0131-\u024f]*")
 
@@ -44,6 +46,8 @@ def version(path: str) -> str:
 class TokenIds(WordCache):
     """Ids of texts for a vocabulary of lower-case words that drops the white space between them."""
 
+    limit = 1_000_000
+
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = load_tokenizer(path)
@@ -52,8 +56,9 @@ class TokenIds(WordCache):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def compute(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[:-1].lower().isalpha():
-            return self[word[:-1]] + self[word[-1]]
+        letters = word.rstrip(_MARKS)
+        if letters and len(letters) < len(word) and letters.lower().isalpha():
+            return self[letters] + self[word[len(letters):]]
         return self.encode(word)
 
     def __call__(self, text: str) -> np.ndarray:
