@@ -99,10 +99,12 @@ class QualityModel(NamedTuple):
     cut: float
     scale: float
 
+    def strength(self, features: str = "features") -> Column:
+        return sum((F.col(features)[i] * w for i, w in enumerate(self.weights) if w), F.lit(0.0))
+
     def score(self, features: str = "features") -> Column:
         """0 to 1, over 0.5 above the cut."""
-        strength = sum((F.col(features)[i] * w for i, w in enumerate(self.weights) if w), F.lit(0.0))
-        return 1 / (1 + F.exp((self.cut - strength) / self.scale))
+        return 1 / (1 + F.exp((self.cut - self.strength(features)) / self.scale))
 
 
 def fit_quality(labelled: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityModel:
@@ -128,7 +130,7 @@ def fit_quality(labelled: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityModel
     pairs = stored(pairs.select(gap.alias("gap"), F.when(turned, 0.0).otherwise(1.0).alias("label")), "preferences")
     regression = LogisticRegression(fitIntercept=False, regParam=1e-3, maxIter=50, featuresCol="gap")
     weights = regression.fit(pairs.select(array_to_vector("gap").alias("gap"), "label")).coefficients.toArray().tolist()
-    strength = -F.log(1 / QualityModel(weights, 0.0, 1.0).score() - 1)
+    strength = QualityModel(weights, 0.0, 1.0).strength()
     share = bad / (good + bad)
     # Half way over the gap around the quantile, so that the cut touches neither side.
     near = rows.agg(F.percentile(strength, [share * 0.98, share + (1 - share) * 0.02, 0.25, 0.75])).first()[0]
