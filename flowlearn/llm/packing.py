@@ -76,8 +76,8 @@ def choose_cuts(position: list[int], cost: list[int], length: int) -> list[int]:
     return cuts[::-1]
 
 
-def cut_places(documents: list[np.ndarray], ends: np.ndarray) -> tuple[list[int], list[int]]:
-    """Positions in the joined documents where a window may end, and what each costs."""
+def cut_places(documents: list[np.ndarray], ends: np.ndarray, stride: int = STRIDE) -> tuple[list[int], list[int]]:
+    """Positions in the joined documents where a window may end, at most ``stride`` apart, and what each costs."""
     size = np.array([len(d) for d in documents])
     close = np.cumsum(size)
     whole = np.concatenate(documents)
@@ -85,8 +85,8 @@ def cut_places(documents: list[np.ndarray], ends: np.ndarray) -> tuple[list[int]
     # A long stretch without a sentence end gets emergency exits.
     places = np.unique(places)
     gaps = np.diff(places)
-    wide = np.flatnonzero(gaps > STRIDE)
-    exits = [np.arange(places[i] + STRIDE, places[i + 1], STRIDE) for i in wide]
+    wide = np.flatnonzero(gaps > stride)
+    exits = [np.arange(places[i] + stride, places[i + 1], stride) for i in wide]
     cost = np.full(close[-1] + 1, SENTENCE_COST, np.int16)
     cost[close] = 0
     if exits:
@@ -104,7 +104,7 @@ def pack_stream(documents: Iterator[np.ndarray], ends: np.ndarray, length: int =
 
     def place(last: bool) -> Iterator[Piece]:
         nonlocal held, first, begun, total, sequence
-        position, cost = cut_places(held, ends)
+        position, cost = cut_places(held, ends, min(STRIDE, length))
         cuts = choose_cuts(position, cost, length)
         if not last and len(cuts) > 2:
             cuts.pop()
