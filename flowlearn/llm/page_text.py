@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -39,6 +39,7 @@ _BLOCKS = frozenset(
     "html head title body main article section nav header footer aside form fieldset div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd "
     "table thead tbody tfoot tr caption blockquote pre figure figcaption address details summary dialog button hgroup menu".split())
 _CLOSES_P = _BLOCKS - {"html", "head", "title", "body", "button"}
+_HOLDERS = frozenset(["", "html", "body", "main", "article", "section", "div"])
 _ENDS_ITS_LIKE = frozenset("li dt dd tr p".split())
 _ASIDE_TAGS = frozenset("head nav header footer aside form button menu dialog fieldset".split())
 _ASIDE_NAMES = re.compile(
@@ -99,22 +100,33 @@ def is_aside(path: str) -> bool:
     return False
 
 
-def main_slots(template: dict[str, int]) -> list[str]:
-    """The template paths that hold the main text; ``template`` has the text length directly in each."""
-    kept = {p: n for p, n in template.items() if not is_aside(p)}
+def main_slots(template: Collection[str], chars: dict[str, int]) -> list[str]:
+    """The template paths that hold the main text; ``chars`` has the text length directly inside each path."""
+    kept = [p for p in template if not is_aside(p)]
     articles = [p for p in kept if _MAIN.search(p.rpartition("/")[2])]
     for sign in ("article", "main", ""):
         named = [p for p in articles if p.rpartition("/")[2].startswith(sign)]
         if named:
             return [p for p in named if not any(p.startswith(q + "/") for q in named)]
-    inside = {p: sum(n for q, n in kept.items() if q == p or q.startswith(p + "/") or not p) for p in kept}
-    total = inside.get("", 0)
-    return [max((p for p in inside if inside[p] >= 0.6 * total), key=lambda p: (p.count("/"), len(p)), default="")]
+    size = {p: n for p, n in chars.items() if not is_aside(p)}
+    enough = 0.6 * sum(size.values())
+    holders = [p for p in kept if p.rpartition("/")[2].split(".")[0] in _HOLDERS and
+               sum(n for q, n in size.items() if not p or q == p or q.startswith(p + "/")) >= enough]
+    return [max(holders, key=lambda p: (p.count("/"), len(p)), default="")]
+
+
+def text_sizes(texts: list[Text]) -> Counter:
+    """Length of the text directly inside each path."""
+    size = Counter()
+    for t in texts:
+        size[t.path] += len(t.text)
+    return size
 
 
 def main_text(html: str, slots: list[str]) -> str:
-    """The page's text in the slots, one line per block."""
-    _, texts = parse(html)
+    """The page's text in the slots, one line per block.  A page with none of them goes by its own elements."""
+    counts, texts = parse(html)
+    slots = [s for s in slots if s in counts] or main_slots(counts, text_sizes(texts))
     blocks: dict[int, list[str]] = defaultdict(list)
     known: dict[str, bool] = {}
     for t in texts:
@@ -135,9 +147,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             keys = mix(batch.column("page").to_numpy().view(np.uint64))
             for site, key, html in zip(batch.column("site").to_pylist(), keys, batch.column("html")):
                 counts, texts = parse(html.as_py())
-                size = Counter()
-                for t in texts:
-                    size[t.path] += len(t.text)
+                size = text_sizes(texts)
                 signs = mix(key + np.fromiter(counts.values(), np.uint64, len(counts))).view(np.int64).tolist()
                 for (path, n), sign in zip(counts.items(), signs):
                     for of in (site, ""):
@@ -151,24 +161,26 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(dict(zip(names, (pa.array(c) for c in zip(*rows)))))
 
 
-def nested(template: dict[str, int]) -> dict[str, int]:
+def nested(template: Iterable[str]) -> set[str]:
     """The tokens whose surrounding elements all belong to the template as well."""
-    out: dict[str, int] = {}
+    out: set[str] = set()
     for path in sorted(template, key=lambda p: (p.count("/"), len(p))):
         if "/" not in path or path.rpartition("/")[0] in out:
-            out[path] = template[path]
+            out.add(path)
     return out
 
 
 def _choose_slots(templates: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in templates:
-        slots = [main_slots(nested({t["path"]: t["chars"] for t in template})) for template in frame["template"]]
+        slots = [main_slots(nested(t["path"] for t in tokens if t["valid"]), {t["path"]: t["chars"] for t in tokens})
+                 for tokens in frame["tokens"]]
         yield pd.DataFrame({"site": frame["site"], "slots": slots})
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """site and template (path and chars of its tokens) of each site with enough pages; "" stands for all sites.
+    """site and tokens of each site with enough pages; "" stands for all sites.
 
+    The tokens are those on most pages: path, chars directly inside, and valid for the template's.
     ``pages`` has site, page (a number for the page) and html.
     """
     tokens = pages.mapInArrow(
@@ -181,8 +193,9 @@ def site_templates(pages: DataFrame) -> DataFrame:
     often = tokens.join(sites, "site").where(F.col("pages") >= SUPPORT * F.col("all_pages"))
     classes = often.groupBy("site", "vector", "pages").agg(
         F.collect_list(F.struct("path", "chars")).alias("tokens"), F.max(F.col("count") / F.col("pages")).alias("each"))
-    valid = classes.where((F.size("tokens") >= 3) | (F.col("each") == 1))
-    return valid.groupBy("site").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    valid = (F.size("tokens") >= 3) | (F.col("each") == 1)
+    tokens = classes.withColumn("tokens", F.transform("tokens", lambda t: t.withField("valid", valid)))
+    return tokens.groupBy("site").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
