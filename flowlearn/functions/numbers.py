@@ -23,7 +23,7 @@ _DECIMAL = r"(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 STRICT_NUMBER = rf"^\s*([+-]?{_DECIMAL}|[+-]?NaN|[+-]?Infinity)\s*$"
 # The strict grammar without anchors or capturing groups, for matching many fields in one pattern.
 NUMBER_BODY = r"\s*(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|[+-]?NaN|[+-]?Infinity)\s*"
-LENIENT_NUMBER = rf"^\s*([+-]?{_DECIMAL}|(?i:nan)|[+-]?(?i:inf|infinity))\s*$"
+LENIENT_NUMBER = r"^\s*([+-]?\d+(\.\d*)?([eE][+-]?\d+)?|(?i:nan)|[+-]?(?i:inf|infinity))\s*$"
 
 
 def is_strict_number(text: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ from flowlearn.plans import boosting, committees, incremental
 from flowlearn.session import work_dir
 from flowlearn.sources.tables import labelled, read_members, read_table, read_votes, sample_labels
 
+# Members applied in one pass over the rows.
+MEMBERS_PER_PASS = 40
+
 
 def samples(spark: SparkSession, data_dir: str, sanitized: bool = True, labelled_only: bool = True) -> DataFrame:
     """row_id, batch_id, role, x, label from the sample table (x sanitised by default)."""
@@ -83,24 +87,27 @@ def student_model(spark: SparkSession, data_dir: str, trials: int = 1, out_dir:
 def score_members(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Every stored incremental member applied to every sample row: row_id, member_id, prediction.
 
-    The members are the forests of one incremental run (fitted first, or
-    loaded from ``out_dir`` when it already holds a run); member_id is the
-    member's batch number within that run.
+    The members are the incremental ones of the registry.  Their forests come from an
+    incremental run with as many trials (fitted first, or loaded from ``out_dir`` when it
+    already holds one), matched by trial and batch.  Members are applied in passes, so
+    the plan of each stays small.
     """
-    from pyspark.ml.classification import RandomForestClassificationModel
     out_dir = out_dir or work_dir(spark, "score-members")
-    run = incremental.run_incremental(spark, samples(spark, data_dir), out_dir, 1, "weibull", seed=seed)
-    ledger = (run["ledger"].where(F.col("trial") == 0)
-              .select("batch_id", "model_path").orderBy("batch_id").collect())
+    registry = (read_members(spark, data_dir, "incremental").select("member_id", "trial", "batch_id").distinct()
+                .orderBy("member_id").collect())
+    trials = 1 + max((m["trial"] for m in registry), default=-1)
+    run = incremental.run_incremental(spark, samples(spark, data_dir), out_dir, trials, "weibull", seed=seed)
+    paths = {(r["trial"], r["batch_id"]): r["model_path"] for r in run["ledger"].where("model_path is not null").collect()}
+    fitted = [(m["member_id"], paths[m["trial"], m["batch_id"]]) for m in registry if (m["trial"], m["batch_id"]) in paths]
     rows = read_table(spark, data_dir, "flow_samples").select("row_id", sanitize(F.col("x")).alias("x"))
-    models = [RandomForestClassificationModel.load(r["model_path"]) for r in ledger]
-    rows = learners.predict_many(models, rows, [f"p{r['batch_id']}" for r in ledger])
-    preds = []
-    for r in ledger:
-        preds.append(F.struct(F.lit(int(r["batch_id"])).alias("member_id"),
-                              F.col(f"p{r['batch_id']}").alias("prediction")))
-    return rows.select("row_id", F.explode(F.array(*preds)).alias("v")).select(
-        "row_id", "v.member_id", "v.prediction")
+    scored = spark.createDataFrame([], "row_id bigint, member_id int, prediction int")
+    for start in range(0, len(fitted), MEMBERS_PER_PASS):
+        part = fitted[start:start + MEMBERS_PER_PASS]
+        models = [RandomForestClassificationModel.load(path) for _, path in part]
+        votes = F.array(*[F.struct(F.lit(i).alias("member_id"), F.col(f"p{i}").alias("prediction")) for i, _ in part])
+        some = learners.predict_many(models, rows, [f"p{i}" for i, _ in part]).select("row_id", F.explode(votes).alias("v"))
+        scored = scored.unionByName(some.select("row_id", "v.member_id", "v.prediction"))
+    return scored
 
 
 # ---------------------------------------------------------------- single learners
@@ -166,7 +173,7 @@ def retrain_baselines(spark: SparkSession, data_dir: str, learner: str = "naive_
     shared executors).
     """
     out_dir = out_dir or work_dir(spark, "baselines")
-    s = samples(spark, data_dir).persist()
+    s = incremental.by_batch(samples(spark, data_dir))
     steps = sorted(r[0] for r in s.select("batch_id").distinct().collect())
 
     def step(i):
@@ -183,7 +190,6 @@ def retrain_baselines(spark: SparkSession, data_dir: str, learner: str = "naive_
     # steps are independent refits, so they run as concurrent Spark jobs
     with ThreadPoolExecutor(max_workers=threads) as pool:
         out = [r for r in pool.map(step, steps) if r is not None]
-    s.unpersist()
     table = spark.createDataFrame(out, "learner string, step int, n bigint, accuracy double, fit_seconds double")
     table.write.mode("overwrite").parquet(os.path.join(out_dir, "steps"))
     return spark.read.parquet(os.path.join(out_dir, "steps")).select("learner", "step", "n", "accuracy")

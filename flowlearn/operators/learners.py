@@ -129,22 +129,32 @@ class NaiveBayesClassifier:
 
 
 class LinearSVMClassifier:
-    """One-vs-rest linear SVMs, one per class present; the highest margin wins."""
+    """One-vs-rest linear SVMs, one per class present; the highest margin wins.
+
+    A single class is predicted for every row, without a model.
+    """
 
     def __init__(self, max_iter: int = 100, reg: float = 0.01):
         self.max_iter, self.reg = max_iter, reg
         self.model = None
+        self.classes: list[int] = []
 
     def fit(self, train: DataFrame, x: str = "x", label: str = "label") -> "LinearSVMClassifier":
-        est = OneVsRest(classifier=LinearSVC(maxIter=self.max_iter, regParam=self.reg), parallelism=4)
-        self.model = est.fit(training_frame(train, x, label))
+        self.classes = sorted(int(r[0]) for r in train.select(label).distinct().collect())
+        if len(self.classes) > 1:
+            index = F.array_position(F.array(*[F.lit(c) for c in self.classes]), F.col(label).cast("int")) - 1
+            frame = train.select(to_vector(F.col(x)).alias("features"), index.cast("double").alias("label"))
+            est = OneVsRest(classifier=LinearSVC(maxIter=self.max_iter, regParam=self.reg), parallelism=4)
+            self.model = est.fit(frame)
         return self
 
     def predict(self, df: DataFrame, out: str, x: str = "x") -> DataFrame:
+        if self.model is None:
+            return df.withColumn(out, F.lit(self.classes[0]))
         m = self.model.copy()
         m.setPredictionCol("_pred")
         scored = m.transform(df.withColumn("features", to_vector(F.col(x))))
-        return scored.withColumn(out, F.col("_pred").cast("int")).drop("_pred", m.getRawPredictionCol(), "features")
+        return scored.withColumn(out, F.element_at(F.array(*[F.lit(c) for c in self.classes]), F.col("_pred").cast("int") + 1)).drop("_pred", m.getRawPredictionCol(), "features")
 
 
 class PerceptronClassifier:

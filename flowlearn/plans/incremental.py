@@ -36,7 +36,7 @@ from flowlearn.functions.votes import class_totals_from_columns, positive_argmax
 from flowlearn.functions.weights import log_error_value, weibull_value
 from flowlearn.operators.learners import NaiveBayesClassifier, fit_forest, predict, predict_many
 from flowlearn.operators.ledger import read_keyed, write_keyed_part
-
+from flowlearn.session import work_dir
 
 
 @dataclass
@@ -85,6 +85,13 @@ RECORD_SCHEMA = ("trial int, batch_id int, weight double, n_correct bigint, n_ev
                  "n_pseudo bigint, confusion array<bigint>, codes array<int>")
 
 
+def by_batch(samples: DataFrame) -> DataFrame:
+    """``samples`` written once with one folder per batch_id, so that each batch is then read without the others."""
+    path = os.path.join(work_dir(samples.sparkSession, "batches"), "table")
+    samples.write.partitionBy("batch_id").parquet(path)
+    return samples.sparkSession.read.schema(samples.schema).parquet(path).select(*samples.columns)
+
+
 def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trials: int = 1,
                     weighting: str = "weibull", with_student: bool = False, seed: int = 0,
                     holdout: float = 0.3, k: int = NUM_CLASSES, learner: str = "forest",
@@ -105,6 +112,7 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
     stored = {} if done is None else {(r["trial"], r["batch_id"]): r for r in done.collect()}
 
     members: dict[int, list[Member]] = {trial: [] for trial in range(trials)}
+    staged = None
     for b in batches:
         # batches in order, each read once and cached for every trial's fit, holdout and test passes
         batch = None
@@ -120,17 +128,17 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
                                                  RandomForestClassificationModel.load(row["student_path"]),
                                                  row["weight"]))
                 continue
+            if staged is None:
+                staged = by_batch(samples.where(F.col("batch_id").isin([i for i in batches if i >= b])))
             if batch is None:
-                batch = samples.where(F.col("batch_id") == F.lit(b)).persist()
+                batch = staged.where(F.col("batch_id") == F.lit(b)).persist()
             record = _batch_step(spark, batch, members[trial], out_dir, trial, b, seed, holdout, weighting,
                                  denominator, learner, with_student, k)
-            if record is not None:
-                write_keyed_part(spark.createDataFrame([record], RECORD_SCHEMA), ledger_dir,
-                                 {"trial": trial, "batch_id": b})
+            write_keyed_part(spark.createDataFrame([record], RECORD_SCHEMA), ledger_dir, {"trial": trial, "batch_id": b})
         if batch is not None:
             batch.unpersist()
 
-    ledger = _read(spark, ledger_dir, RECORD_SCHEMA)
+    ledger = _read(spark, ledger_dir, RECORD_SCHEMA) if batches else spark.createDataFrame([], RECORD_SCHEMA)
     curve = (ledger.where(F.col("n") > 0)
              .select("trial", "batch_id", "n", "single_accuracy", "ensemble_accuracy",
                      (F.lit(1.0) - F.col("ensemble_accuracy")).alias("ensemble_error")))
@@ -147,42 +155,46 @@ def run_incremental(spark: SparkSession, samples: DataFrame, out_dir: str, trial
 
 def _batch_step(spark, batch: DataFrame, members: list[Member], out_dir: str, trial: int, b: int, seed: int,
                 holdout: float, weighting: str, denominator: int | None, learner: str, with_student: bool,
-                k: int) -> tuple | None:
-    """Fits one trial's member for batch b, scores the batch's test rows and returns its ledger record."""
+                k: int) -> tuple:
+    """Fits one trial's member for batch b, scores the batch's test rows and returns its ledger record.
+
+    A batch without rows to fit on adds no member.  The earlier ones still score it, and
+    its own accuracy is null.
+    """
     part = uniform(salt("holdout", seed, trial, b), F.col("row_id")) < F.lit(1.0 - holdout)
     train = batch.where((F.col("role") == "train") & F.col("label").isNotNull()).withColumn("_fit", part)
     fit_rows = train.where("_fit")
-    if fit_rows.isEmpty():
-        return None
-    model, codes = _fit(learner, fit_rows, _forest_seed(seed, trial, b, "member"))
-    held = predict(model, train.where(~F.col("_fit")), "p", codes=codes)
-    h = held.agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first()
-    n_eval, n_correct = int(h["n"]), int(h["c"] or 0)
-    weight = _weight(weighting, n_correct, n_eval, b, denominator)
-    path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "member")
-    model.write().overwrite().save(path)
-    own = Member(b, "member", model, weight, codes)
-    members.append(own)
-
     test = batch.where(F.col("role") == "test").select("row_id", "x", "label")
-    student_path, n_pseudo = None, None
-    if with_student:
-        student_path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "student")
-        members.append(_student(test, own, student_path, _forest_seed(seed, trial, b, "student")))
-        n_pseudo = test.count()
-    s = _score(test.where(F.col("label").isNotNull()), members, members.index(own), k)
+    weight, n_correct, n_eval, codes = None, 0, 0, None
+    own_index, path, student_path, n_pseudo = None, None, None, None
+    if not fit_rows.isEmpty():
+        model, codes = _fit(learner, fit_rows, _forest_seed(seed, trial, b, "member"))
+        held = predict(model, train.where(~F.col("_fit")), "p", codes=codes)
+        h = held.agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first()
+        n_eval, n_correct = int(h["n"]), int(h["c"] or 0)
+        weight = _weight(weighting, n_correct, n_eval, b, denominator)
+        path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "member")
+        model.write().overwrite().save(path)
+        own, own_index = Member(b, "member", model, weight, codes), len(members)
+        members.append(own)
+        if with_student and not test.isEmpty():
+            student_path = os.path.join(out_dir, "models", f"trial={trial}", f"batch={b}", "student")
+            members.append(_student(test, own, student_path, _forest_seed(seed, trial, b, "student")))
+            n_pseudo = test.count()
+    s = _score(test.where(F.col("label").isNotNull()), members, own_index, k)
     return (trial, b, weight, n_correct, n_eval, path, student_path, s["n"], s["single"], s["ens"],
             n_pseudo, [int(s[f"c{i}"]) for i in range(k * k)], codes)
 
 
-def _score(rows: DataFrame, members: list[Member], own_index: int, k: int):
+def _score(rows: DataFrame, members: list[Member], own_index: int | None, k: int):
     """One aggregate over the batch's labelled test rows: count, both accuracies and the k*k confusion cells."""
     cols = [f"p{j}" for j in range(len(members))]
+    single = F.lit(None).cast("int") if own_index is None else F.col(cols[own_index])
     scored = predict_many([m.model for m in members], rows, cols, codes=[m.codes for m in members])
     voting = [j for j, m in enumerate(members) if m.weight is not None]
     totals = class_totals_from_columns([cols[j] for j in voting], [members[j].weight for j in voting], k)
     tcols = [f"t{c}" for c in range(k)]
-    scored = (scored.select("label", F.col(cols[own_index]).alias("single"),
+    scored = (scored.select("label", single.alias("single"),
                             *[t.alias(n) for t, n in zip(totals, tcols)])
               .select("label", "single", positive_argmax([F.col(n) for n in tcols]).alias("prediction")))
     label, pred = F.col("label"), F.col("prediction")
@@ -203,9 +215,5 @@ def _student(test: DataFrame, own: Member, path: str, seed: int) -> Member:
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    names = [f.split()[0] for f in schema.split(", ")]
-    t = read_keyed(spark, path, names)
-    if t is None:
-        return spark.createDataFrame([], schema)
-    return t.selectExpr(*[f"cast({f.split()[0]} as {f.split(' ', 1)[1]}) as {f.split()[0]}"
+    return spark.read.parquet(path).selectExpr(*[f"cast({f.split()[0]} as {f.split(' ', 1)[1]}) as {f.split()[0]}"
                           for f in schema.split(", ")])

@@ -155,6 +155,16 @@ def _seed(*parts) -> int:
     return zlib.crc32(salt(*parts).encode()) & 0x7FFFFFFF
 
 
+def member_log_weight(n_correct: int, n_eval: int, member_no: int) -> float | None:
+    """ln of the Weibull weight of the ensemble's ``member_no``-th member, from 0; None without holdout rows.
+
+    Logarithms, because the recency factor 1.04^k outgrows doubles after some 18,000 members.
+    """
+    if not n_eval:
+        return None
+    return log_weibull_value(n_correct / n_eval, member_no) if n_correct else float("-inf")
+
+
 def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads: int = 8):
     """One weighted forest per 10-second window of train records; test records scored by all members so far."""
     ledger_dir, acc_dir = os.path.join(out_dir, "ledger"), os.path.join(out_dir, "accuracy")
@@ -190,20 +200,15 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
             model = fit_forest(rows.where("_fit"), seed=_seed("stream-forest", seed, ws.isoformat()))
             s = (predict(model, rows.where(~F.col("_fit")), "p")
                  .agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first())
-            # ln of the weight: the recency factor 1.04^k outgrows doubles after some 18,000 members
-            weight = log_weibull_value(s["c"] / s["n"], k) if s["n"] and s["c"] else (
-                float("-inf") if s["n"] else None)
-            path = os.path.join(out_dir, "models", f"batch={batch_id}", f"member={k}")
+            path = os.path.join(out_dir, "models", f"batch={batch_id}", f"window={k}")
             model.write().overwrite().save(path)
             loaded[path] = model
-            return ws, weight, path, model
+            return ws, s["c"], s["n"], path, model
 
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            fitted = list(pool.map(fit, enumerate(windows)))
-        new = []
-        for f in fitted:
-            if f is not None:
-                new.append((first_no + len(new), f[0], f[1], f[2], f[3]))
+            fitted = [f for f in pool.map(fit, enumerate(windows)) if f is not None]
+        new = [(no, ws, member_log_weight(c, n, no), path, model)
+               for no, (ws, c, n, path, model) in enumerate(fitted, first_no)]
 
         members = [(no, ws, w, load(p)) for no, ws, w, p in prior]
         members += [(no, ws, w, m) for no, ws, w, _, m in new]

@@ -74,8 +74,12 @@ def decode(records: DataFrame, d: int = cl.NUM_FEATURES) -> DataFrame:
 
 
 def record_stream(spark: SparkSession, source: str, kafka_servers: str | None = None,
-                  topics: tuple[str, ...] = (TRAIN_TOPIC, TEST_TOPIC), files_per_trigger: int = 1) -> DataFrame:
-    """Both topics as one stream from the earliest offset, without committing offsets to the broker."""
+                  topics: tuple[str, ...] = (TRAIN_TOPIC, TEST_TOPIC), files_per_trigger: int | None = 1) -> DataFrame:
+    """Both topics as one stream from the earliest offset, without committing offsets to the broker.
+
+    With ``files_per_trigger`` None a micro-batch takes all files that are there, so an
+    interval whose records lie in several of them is still handled as one.
+    """
     if kafka_servers:
         raw = (spark.readStream.format("kafka")
                .option("kafka.bootstrap.servers", kafka_servers)
@@ -85,8 +89,10 @@ def record_stream(spark: SparkSession, source: str, kafka_servers: str | None =
                .load())
         return raw.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"), F.col("timestamp").alias("ts"))
-    return (spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source))
+    files = spark.readStream.schema(RECORD_SCHEMA)
+    if files_per_trigger is not None:
+        files = files.option("maxFilesPerTrigger", files_per_trigger)
+    return files.parquet(source)
 
 
 def file_glob(path: str) -> str:
