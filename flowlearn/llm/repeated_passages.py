@@ -105,9 +105,10 @@ def _removed_runs(docs: DataFrame) -> DataFrame:
     """doc_id, text_key and the sentences at which a repeated run starts that isn't the first of its kind."""
     runs = stored(docs.mapInArrow(_hash_runs, "doc_id long, text_key long, runs array<long>"), "sentence-runs")
     runs = runs.select("doc_id", "text_key", F.posexplode("runs").alias("at", "run")).where("run is not null")
-    repeated = runs.groupBy("run").count().where("count > 1").select("run")
+    # Both small sides are written first: Spark then splits a passage that very many documents share over several tasks.
+    repeated = stored(runs.groupBy("run").count().where("count > 1").select("run"), "repeated")
     runs = stored(runs.join(repeated, "run"), "repeated-runs")
-    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "text_key", "at")).alias("first"))
+    first = stored(runs.groupBy("run").agg(F.min(F.struct("doc_id", "text_key", "at")).alias("first")), "first-runs")
     later = runs.join(first, "run").where("struct(doc_id, text_key, at) <> first")
     return later.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("removed"))
 
