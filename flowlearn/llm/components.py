@@ -23,16 +23,22 @@ def components(edges: DataFrame) -> DataFrame:
     """
     now = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .distinct(), "edges")
-    while True:
-        after = stored(_small_star(_large_star(now)), "edges")
-        changed = after.join(now, ["a", "b"], "left_anti")
-        if after.count() == now.count() and changed.isEmpty():
+    before = _digest(now)
+    while before[0]:
+        now = stored(_small_star(_large_star(now)), "edges")
+        after = _digest(now)
+        if after == before:
             break
-        now = after
+        before = after
     return (now.select(F.col("a").alias("node"), F.col("b").alias("root"))
             .unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()))
 
 
+def _digest(edges: DataFrame) -> tuple[int, int | None]:
+    """Number of edges and a 64-bit digest of them in any order."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
