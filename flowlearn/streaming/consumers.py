@@ -119,7 +119,7 @@ def sgd_handler(out_dir: str, d: int = 115, steps: int = 50, rate: float = 0.1):
                 w = np.array(last[0]["coefficients"], dtype=float)
         rows = (_decoded(fresh).where(F.col("valid") & (F.col("topic") == R.TRAIN_TOPIC))
                 .select(R.window_start(F.col("ts")).alias("window_start"),
-                        R.features(F.col("x")).alias("x"),
+                        F.transform(R.features(F.col("x")), lambda v: F.nanvl(v, F.lit(0.0))).alias("x"),
                         R.binary_target(F.col("label")).cast("double").alias("y"))).persist()
         sizes = dict((r["window_start"], r["n"]) for r in
                      rows.groupBy("window_start").agg(F.count("*").alias("n")).collect())
@@ -131,7 +131,7 @@ def sgd_handler(out_dir: str, d: int = 115, steps: int = 50, rate: float = 0.1):
         out = []
         for ws in sorted(sizes):
             if sizes[ws] <= LOCAL_WINDOW_ROWS:
-                x = np.nan_to_num(np.array(pending["xs"], dtype=float))
+                x = np.array(pending["xs"], dtype=float)
                 y = np.array(pending["ys"], dtype=float)
                 pre = float(np.mean(((x @ w) > 0).astype(float) == y))
                 w = _sgd_steps(x, y, w, steps, rate)

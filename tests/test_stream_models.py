@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlearn.jobs import streams
 from flowlearn.sources.tables import read_table
+from flowlearn.streaming import consumers
 from flowlearn.streaming import records as R
 
 
@@ -40,6 +41,37 @@ def test_stream_sgd_matches_a_numpy_replay(spark, sf_small):
         assert np.allclose(np.array(r.coefficients), coef, rtol=1e-9, atol=1e-12)
 
 
+def test_small_and_large_sgd_windows_agree_with_a_missing_statistic(spark, tmp_path, monkeypatch):
+    """Made-up records: two windows, one of them with a NaN statistic, stepped as small and as large ones."""
+    rng = np.random.default_rng(3)
+    x = np.abs(rng.normal(size=(60, 115)))
+    names = rng.choice(["benign_traffic", "syn"], 60)
+    lines = [",".join(["7", "NaN" if i == 5 else str(row[1]), *map(str, row[2:]), name])
+             for i, (row, name) in enumerate(zip(x, names))]
+    rows = [(R.TRAIN_TOPIC, 0, i, str(i), line, 1_000_000 * (i % 2) * 10) for i, line in enumerate(lines)]
+    fresh = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string, us long")
+    fresh = fresh.withColumn("ts", F.timestamp_micros("us")).drop("us")
+    results = []
+    for most in (1000, 0):
+        monkeypatch.setattr(consumers, "LOCAL_WINDOW_ROWS", most)
+        out = str(tmp_path / str(most))
+        consumers.sgd_handler(out, steps=4)(fresh, 0)
+        results.append(spark.read.parquet(f"{out}/coefficients").orderBy("window_start").toPandas())
+    assert R.decode(fresh).where("valid and exists(x, v -> isnan(v))").count() == 1
+    valid = R.decode(fresh).where("valid").select("offset", R.features(F.col("x")).alias("x"),
+                                                  R.binary_target(F.col("label")).alias("y")).toPandas()
+    w = np.zeros(115)
+    for k in (0, 1):
+        part = valid[valid.offset % 2 == k]
+        z, y = np.nan_to_num(np.stack(part.x.values).astype(float)), part.y.values.astype(float)
+        right = float(np.mean((z @ w > 0) == y))
+        for t in range(1, 5):
+            w = w - 0.1 / math.sqrt(t) * ((1 / (1 + np.exp(-(z @ w))) - y) @ z) / len(y)
+        for got in results:
+            assert len(got) == 2 and got.n[k] == len(y) and got.prequential_accuracy[k] == right
+            assert np.allclose(got.coefficients[k], w, rtol=1e-9, atol=1e-12)
+
+
 def test_stream_predict_matches_dot_products(spark, sf_small):
     rng = np.random.default_rng(7)
     w = list(rng.normal(size=115) * 0.01)
