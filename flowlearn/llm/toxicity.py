@@ -6,16 +6,19 @@ share of a word is smoothed with a Dirichlet prior that sits at the share of its
 shorter beginning, so an unseen form of a word inherits from its stem.  A word's weight
 is its log-odds over those of all documents, less a fixed drift that makes ordinary
 text fall.  Only beginnings that toxic documents hold far more often than by chance have
-a weight of their own.  A word speaks once in a document, however often it is repeated.
+a weight of their own.
 
 Search.  One pass over a document's weights finds all maximal segments: stretches that
 no longer or shorter one beats (Ruzzo and Tompa).  Only words over zero start or join
-segments, the rest enters through running sums.
+segments, the rest enters through running sums.  Every occurrence of a word takes part, so
+a passage is found whatever stood before it.  Inside a segment a word speaks once: the
+segment weighs as much as its best stretch does without repeats.
 
 Calibration.  In clean text the best segment of n words follows an extreme-value
 distribution.  Its two parameters come from the clean training documents; with them each
 segment gets the number of such segments to expect by chance.  A document adds up the
-surprise of its significant segments, and a logistic curve turns the sum into a score.
+surprise of its significant segments, less for words that earlier ones had, and a logistic
+curve turns the sum into a score.
 """
 
 from __future__ import annotations
@@ -73,8 +76,16 @@ class ToxicityModel(NamedTuple):
         """Minus the logarithm of how many such segments clean text of this length has."""
         return self.decay * segment.weight - math.log(self.rate * max(n_words, 1))
 
-    def total(self, segments: list[Segment], n_words: int) -> float:
-        return sum(max(0.0, self.surprise(s, n_words)) for s in segments)
+    def total(self, segments: list[Segment], words: list[str]) -> float:
+        """Surprise of all significant segments.  A word's second one counts it half, the third a third, and so on."""
+        total, times = 0.0, Counter()
+        for s in segments:
+            surprise = self.surprise(s, len(words))
+            if surprise > 0:
+                toxic = {w.lower().strip(_EDGES) for w in words[s.start:s.end] if self.weight(w) > 0}
+                times.update(toxic)
+                total += surprise * sum(1 / times[w] for w in toxic) / len(toxic)
+        return total
 
     def score(self, total: float) -> float:
         return 1 / (1 + math.exp(min(500.0, self.slope * (self.middle - total))))
@@ -104,15 +115,37 @@ def maximal_segments(weights: np.ndarray) -> list[Segment]:
     return [Segment(a, b, float(high - low)) for a, b, low, high, _ in found]
 
 
-def toxic_segments(text: str, model: ToxicityModel, weights: dict[str, float]) -> tuple[list[Segment], int]:
+def weight_without_repeats(words: list[str], weights: np.ndarray) -> float:
+    """The largest weight of any stretch of the words, where each word over zero counts once in a stretch."""
+    at = np.flatnonzero(weights > 0).tolist()
+    names = [words[i].lower().strip(_EDGES) for i in at]
+    if len(set(names)) == len(names):
+        return float(weights.sum())
+    fall = np.cumsum(np.minimum(weights, 0)).tolist()
+    last: dict[str, int] = {}  # where each word stood last, the latest at the end
+    best = every = 0.0
+    for i, name in zip(at, names):
+        if last.pop(name, None) is None:
+            every += weights[i]
+        last[name] = i
+        # The best stretch that ends here begins where some word stood last.
+        total = 0.0
+        for j in reversed(last.values()):
+            lost = fall[j] - fall[i]
+            if every - lost <= best + 1e-9:
+                break
+            total += weights[j]
+            best = max(best, total - lost)
+    return float(best)
+
+
+def toxic_segments(text: str, model: ToxicityModel, weights: dict[str, float]) -> tuple[list[Segment], list[str]]:
     words = text.split()
-    values, seen = np.fromiter(map(weights.__getitem__, words), np.float64, len(words)), set()
-    for i in np.flatnonzero(values > 0):
-        word = words[i].lower().strip(_EDGES)
-        if word in seen:
-            values[i] = -DRIFT
-        seen.add(word)
-    return maximal_segments(values), len(words)
+    values = np.fromiter(map(weights.__getitem__, words), np.float64, len(words))
+    segments = [s if s.end - s.start == 1 else
+                s._replace(weight=weight_without_repeats(words[s.start:s.end], values[s.start:s.end]))
+                for s in maximal_segments(values)]
+    return segments, words
 
 
 def _count_stems(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,8 +221,9 @@ def _best_segments(model: ToxicityModel):
         for frame in frames:
             out = []
             for text, label in zip(frame["text"], frame["label"]):
-                segments, n = toxic_segments(text, model, weights)
-                out.append((label, n, max((s.weight for s in segments), default=0.0), model.total(segments, n)))
+                segments, words = toxic_segments(text, model, weights)
+                best = max((s.weight for s in segments), default=0.0)
+                out.append((label, len(words), best, model.total(segments, words)))
             yield pd.DataFrame(out, columns=["label", "n_words", "best", "total"])
     return run
 
@@ -200,9 +234,9 @@ def _score(model: ToxicityModel):
         for frame in frames:
             scores, passages = [], []
             for text in frame["text"]:
-                segments, n = toxic_segments(text, model, weights)
-                scores.append(model.score(model.total(segments, n)))
-                passages.append([(s.start, s.end, s.weight) for s in segments if model.surprise(s, n) > 0])
+                segments, words = toxic_segments(text, model, weights)
+                scores.append(model.score(model.total(segments, words)))
+                passages.append([(s.start, s.end, s.weight) for s in segments if model.surprise(s, len(words)) > 0])
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "text_key": frame["text_key"],
                                 "score": scores, "passages": passages})
     return run

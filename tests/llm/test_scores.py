@@ -10,7 +10,7 @@ import pytest
 from text_rows import ODD_TEXTS, SCHEMA, documents, sentences, with_clashing_columns
 
 from flowlearn.llm.quality import FEATURES, features, keep_good, score_quality
-from flowlearn.llm.toxicity import maximal_segments, score_toxicity
+from flowlearn.llm.toxicity import ToxicityModel, maximal_segments, score_toxicity, toxic_segments, weight_without_repeats
 
 LABELS = "doc_id long, label int"
 # Made up for the test: words that only the toxic documents use.
@@ -97,3 +97,31 @@ def test_passages_name_the_toxic_words(spark):
         if labels[r["doc_id"]]:
             words = texts[r["doc_id"]].split()
             assert any(set(words[p["start"]:p["end"]]) & set(INSULTS) for p in r["passages"])
+
+
+def test_a_passage_is_found_whatever_stood_before_it():
+    weights = dict.fromkeys(INSULTS, 2.0)
+    model = ToxicityModel({f"{word} ": weight for word, weight in weights.items()})
+    known = {**weights, "calm": -1.0}
+    calm, insults = ["calm"] * 20, " ".join(INSULTS).split()
+    # Each insult alone, then all of them together, twice.
+    words = [w for insult in insults for w in [insult, *calm]] + insults + calm + insults
+    segments, found = toxic_segments(" ".join(words), model, known)
+    assert found == words
+    assert [tuple(s) for s in segments[-2:]] == [(105, 110, 10.0), (130, 135, 10.0)]
+    assert [s.weight for s in segments[:-2]] == [2.0] * 5
+    assert model.total(segments, words) > model.total(segments[:-1], words) > 0
+
+
+def test_repeats_inside_a_segment_count_once():
+    def plain(words, weights):
+        return max(sum({w: x for w, x in zip(words[a:b], weights[a:b]) if x > 0}.values()) +
+                   sum(x for x in weights[a:b] if x < 0) for a in range(len(words)) for b in range(a + 1, len(words) + 1))
+
+    rng = random.Random(7)
+    value = {"a": 2.0, "b": 1.5, "c": 0.5, "d": 3.0, "-": -1.0}
+    for _ in range(300):
+        words = ["a", *rng.choices("abcd---", k=rng.randint(0, 14)), "b"]
+        weights = np.array([value[w] for w in words])
+        if [(s.start, s.end) for s in maximal_segments(weights)] == [(0, len(words))]:
+            assert weight_without_repeats(words, weights) == pytest.approx(plain(words, weights))
