@@ -6,8 +6,8 @@ first occurrence of a repeated run stays (smallest doc_id, then position); the
 sentences of all its other occurrences are removed.
 
 A sentence ends after . ! or ?, with any closing quotes or brackets, and at a line
-break.  One of 20 words or more is cut further, after words chosen by their hash,
-so that a passage inside other text is still cut in the same places.
+break.  In one of 20 words or more each word counts as a sentence, so a passage inside
+running text is found from its first word to its last, wherever it stands.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def sentence_runs(texts: pa.Array, sentences: int = SENTENCES, least_words: int
     ends[:-1] |= np.searchsorted(breaks, w.end[:-1]) < np.searchsorted(breaks, w.start[1:])
     ends[w.first[1:][w.first[1:] > w.first[:-1]] - 1] = True
     whole = np.cumsum(ends) - ends
-    ends |= (np.bincount(whole, minlength=1)[whole] >= LONG) & (h & np.uint64(7) == 0) if n else False
+    ends |= np.bincount(whole, minlength=1)[whole] >= LONG
     end = np.flatnonzero(ends) + 1
     begin = np.concatenate(([0], end[:-1])).astype(np.int64) if n else end
     first = np.searchsorted(begin, w.first)
@@ -95,7 +95,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 gone.append(int(drop.sum()))
                 edge = np.append(r.start[a:b], r.offsets[i + 1])
                 parts = [r.data[r.offsets[i]:edge[0]].tobytes()]
-                parts += [r.data[edge[k]:edge[k + 1]].tobytes() for k in np.flatnonzero(~drop)]
+                turns = np.flatnonzero(np.diff(np.concatenate(([True], drop, [True]))))
+                parts += [r.data[edge[j]:edge[k]].tobytes() for j, k in turns.reshape(-1, 2)]
                 out.append(b"".join(parts).decode().rstrip() if drop[-1] else b"".join(parts).decode())
             yield pa.record_batch({"row": batch.column("row"), "text": pa.array(out, pa.string()),
                                    "n_sentences": pa.array(total, pa.int64()), "n_removed": pa.array(gone, pa.int64())})

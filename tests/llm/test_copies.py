@@ -139,6 +139,21 @@ def test_a_passage_without_sentence_ends_is_found(spark):
     assert middle in left[0] and middle not in left[1] and middle not in left[2]
 
 
+def test_short_passages_in_running_text_go_whole(spark):
+    rng = random.Random(8)
+    running = lambda n: sentences(rng, 1, n).rstrip(".").lower()
+    texts, want = [], []
+    for n in range(51, 61):
+        for before in (1, 7, 20, 33):
+            passage = running(n)
+            start, end = running(before), running(40 - before)
+            texts += [f"{running(12)} {passage} {running(9)}", f"{start} {passage} {end}"]
+            want.append(f"{start} {end}")
+    left = {r["row"]["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert [left[i] for i in range(0, len(texts), 2)] == texts[::2]
+    assert [left[i] for i in range(1, len(texts), 2)] == want
+
+
 def test_removed_sentences_are_those_of_later_equal_runs(spark):
     """Against a plain version: every run of three or more sentences is looked up among the earlier ones."""
     rng = random.Random(6)
