@@ -9,12 +9,13 @@
    Nested into each other, the valid classes are the site's template.
 3. The places between template tokens are the slots that each page fills.  Slots inside menus,
    headers, footers, adverts and the like are dropped.  The main slot is the article; without one,
-   the smallest that still holds most of the remaining text.
+   an element named like it that holds nearly all of the remaining text, or else all that remains.
 4. Each page yields what it has in the main slot.  Sites with few pages use the template of all.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from flowlearn.llm.words import mix, slices
 from flowlearn.session import stored
 
-LEAST_PAGES, SUPPORT = 5, 0.6
+LEAST_PAGES, SUPPORT, NEARLY_ALL = 5, 0.6, 0.95
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
@@ -39,7 +40,6 @@ _BLOCKS = frozenset(
     "html head title body main article section nav header footer aside form fieldset div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd "
     "table thead tbody tfoot tr caption blockquote pre figure figcaption address details summary dialog button hgroup menu".split())
 _CLOSES_P = _BLOCKS - {"html", "head", "title", "body", "button"}
-_HOLDERS = frozenset(["", "html", "body", "main", "article", "section", "div"])
 _ENDS_ITS_LIKE = frozenset("li dt dd tr p".split())
 _ASIDE_TAGS = frozenset("head nav header footer aside form button menu dialog fieldset".split())
 _ASIDE_NAMES = re.compile(
@@ -88,38 +88,45 @@ def parse(html: str) -> tuple[Counter, list[Text]]:
     return counts, texts
 
 
-def is_aside(path: str) -> bool:
-    """Whether any element of the path is a menu, header, footer, advert or the like."""
-    for step in path.split("/"):
+@functools.lru_cache(maxsize=100_000)
+def is_aside(path: str, slot: str = "") -> bool:
+    """Whether any element of the path, below the slot, is a menu, header, footer, advert or the like."""
+    below, in_article = slot.count("/") + 1 if slot else 0, False
+    for depth, step in enumerate(path.split("/")):
         tag, *names = step.split(".")
         # The header inside an article holds its title.
-        if tag in _ASIDE_TAGS and not (tag == "header" and "article" in path.split(step)[0]):
-            return True
-        if names and tag not in ("html", "body", "article", "main") and any(map(_ASIDE_NAMES.search, names)):
-            return True
+        if depth >= below and not (tag == "header" and in_article):
+            if tag in _ASIDE_TAGS:
+                return True
+            if names and tag not in ("html", "body", "article", "main") and any(map(_ASIDE_NAMES.search, names)):
+                return True
+        in_article |= tag == "article"
     return False
 
 
 def main_slots(template: Collection[str], chars: dict[str, int]) -> list[str]:
-    """The template paths that hold the main text; ``chars`` has the text length directly inside each path."""
-    kept = [p for p in template if not is_aside(p)]
-    articles = [p for p in kept if _MAIN.search(p.rpartition("/")[2])]
-    for sign in ("article", "main", ""):
-        named = [p for p in articles if p.rpartition("/")[2].startswith(sign)]
-        if named:
-            return [p for p in named if not any(p.startswith(q + "/") for q in named)]
-    size = {p: n for p, n in chars.items() if not is_aside(p)}
-    enough = 0.6 * sum(size.values())
-    holders = [p for p in kept if p.rpartition("/")[2].split(".")[0] in _HOLDERS and
-               sum(n for q, n in size.items() if not p or q == p or q.startswith(p + "/")) >= enough]
-    return [max(holders, key=lambda p: (p.count("/"), len(p)), default="")]
+    """The template paths that hold the main text.
+
+    ``chars`` has the text length directly inside each path, and for "" that of all text outside asides.
+    """
+    named = [p for p in template if _MAIN.search(p.rpartition("/")[2]) and not is_aside(p)]
+    for tag in ("article", "main", ""):
+        slots = [p for p in named if p.rpartition("/")[2].startswith(tag)]
+        slots = [p for p in slots if not any(p.startswith(q + "/") for q in slots)]
+        held = sum(n for p, n in chars.items() if not is_aside(p) and any(p == q or p.startswith(q + "/") for q in slots))
+        if slots and (tag or held >= NEARLY_ALL * chars[""]):
+            return slots
+    return [""]
 
 
 def text_sizes(texts: list[Text]) -> Counter:
-    """Length of the text directly inside each path."""
-    size = Counter()
+    """Length of the text directly inside each path, and for "" that of all text outside asides."""
+    size, whole = Counter(), 0
     for t in texts:
-        size[t.path] += len(t.text)
+        n = len(t.text)
+        size[t.path] += n
+        whole += 0 if is_aside(t.path) else n
+    size[""] = whole
     return size
 
 

@@ -48,3 +48,15 @@ def test_odd_pages_give_a_row_each(spark):
     texts = [r["text"] for r in found]
     assert {"", "plain", "no id", "no markup at all", ("long text " * 50_000).strip()} <= set(texts)
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("body", [
+    "<h1 class='post-title'>{0}</h1><div class='text'><p>{1}</p><p>{2}</p></div>",
+    "<h1 class='post-title'>{0}</h1><div id='text-{3}'><p>{1}</p><p>{2}</p></div>",
+    "<div class='x'><h1>{0}</h1><div class='a'><p>{1}</p></div></div><div class='b'><p>{2}</p></div>"])
+def test_no_part_of_the_article_is_missing(spark, body):
+    rng = random.Random(9)
+    parts = [(f"Title {i}", sentences(rng, 6), sentences(rng, 3), i) for i in range(8)]
+    rows = [(p[3], "http://c.example/", f"<body><header>Site</header>{body.format(*p)}<footer>End</footer></body>") for p in parts]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {p[3]: "\n".join(p[:3]) for p in parts}
