@@ -139,7 +139,7 @@ def main_text(html: str, slots: list[str]) -> str:
     for t in texts:
         if t.path not in known:
             slot = next((s for s in slots if not s or t.path == s or t.path.startswith(s + "/")), None)
-            known[t.path] = slot is not None and not is_aside(t.path[len(slot):].lstrip("/"))
+            known[t.path] = slot is not None and not is_aside(t.path, slot)
         if known[t.path]:
             blocks[t.block].append(t.text)
     lines = (" ".join(unescape("".join(parts)).split()) for parts in blocks.values())

@@ -53,7 +53,8 @@ def test_odd_pages_give_a_row_each(spark):
 @pytest.mark.parametrize("body", [
     "<h1 class='post-title'>{0}</h1><div class='text'><p>{1}</p><p>{2}</p></div>",
     "<h1 class='post-title'>{0}</h1><div id='text-{3}'><p>{1}</p><p>{2}</p></div>",
-    "<div class='x'><h1>{0}</h1><div class='a'><p>{1}</p></div></div><div class='b'><p>{2}</p></div>"])
+    "<div class='x'><h1>{0}</h1><div class='a'><p>{1}</p></div></div><div class='b'><p>{2}</p></div>",
+    "<article><header class='top'><h1>{0}</h1></header><p>{1}</p><p>{2}</p><footer>Tags</footer></article>"])
 def test_no_part_of_the_article_is_missing(spark, body):
     rng = random.Random(9)
     parts = [(f"Title {i}", sentences(rng, 6), sentences(rng, 3), i) for i in range(8)]
