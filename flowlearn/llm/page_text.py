@@ -1,7 +1,7 @@
 """Main text of web pages, found by the template that the pages of a site share.
 
 1. The tokens of a page are its block elements, told apart by their path of ancestors with
-   class and id.  A token's occurrence vector says how often it stands in each page of its site.
+   class and id, and the lines of text outside menus and the like, with their path.  A token's occurrence vector says how often it stands in each page of its site.
    Over all pages a 64-bit signature of the vector is summed up, so a site of any size needs no
    more room than its tokens.
 2. Tokens with the same vector form an equivalence class.  A class is valid if it stands on most
@@ -10,12 +10,14 @@
 3. The places between template tokens are the slots that each page fills.  Slots inside menus,
    headers, footers, adverts and the like are dropped.  The main slot is the article; without one,
    an element named like it that holds nearly all of the remaining text, or else all that remains.
-4. Each page yields what it has in the main slot.  Sites with few pages use the template of all.
+4. Each page yields what it has in the main slot, without the lines that stand on most pages of
+   the site.  A page with no other text keeps them.  Sites with few pages use the template of all.
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator
@@ -130,20 +132,35 @@ def text_sizes(texts: list[Text]) -> Counter:
     return size
 
 
-def main_text(html: str, slots: list[str]) -> str:
-    """The page's text in the slots, one line per block.  A page with none of them goes by its own elements."""
-    counts, texts = parse(html)
-    slots = [s for s in slots if s in counts] or main_slots(counts, text_sizes(texts))
-    blocks: dict[int, list[str]] = defaultdict(list)
+def text_lines(texts: list[Text], slots: list[str]) -> list[tuple[str, str]]:
+    """Path and text of each block in the slots, with single spaces; blank ones are left out."""
+    blocks: dict[int, tuple[str, list[str]]] = {}
     known: dict[str, bool] = {}
     for t in texts:
         if t.path not in known:
             slot = next((s for s in slots if not s or t.path == s or t.path.startswith(s + "/")), None)
             known[t.path] = slot is not None and not is_aside(t.path, slot)
         if known[t.path]:
-            blocks[t.block].append(t.text)
-    lines = (" ".join(unescape("".join(parts)).split()) for parts in blocks.values())
-    return "\n".join(filter(None, lines))
+            blocks.setdefault(t.block, (t.path, []))[1].append(t.text)
+    lines = ((path, " ".join(unescape("".join(parts)).split())) for path, parts in blocks.values())
+    return [line for line in lines if line[1]]
+
+
+def line_token(path: str, line: str) -> str:
+    """Names a line of text among the tokens; no path of elements begins like this."""
+    return "\n" + hashlib.blake2b(f"{path}\n{line}".encode("utf-8", "replace"), digest_size=12).hexdigest()
+
+
+def main_text(html: str, slots: list[str], repeated: Collection[str] = ()) -> str:
+    """The page's text in the slots, one line per block, without the ``repeated`` lines of the template.
+
+    A page with none of the slots goes by its own elements.
+    """
+    counts, texts = parse(html)
+    slots = [s for s in slots if s in counts] or main_slots(counts, text_sizes(texts))
+    lines = text_lines(texts, slots)
+    own = [line for line in lines if line_token(*line) not in repeated] if repeated else lines
+    return "\n".join(line for _, line in own or lines)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +172,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for site, key, html in zip(batch.column("site").to_pylist(), keys, batch.column("html")):
                 counts, texts = parse(html.as_py())
                 size = text_sizes(texts)
+                # Below every article, as its header isn't an aside.
+                articles = [p for p in counts if p.rpartition("/")[2].split(".")[0] == "article" and not is_aside(p)]
+                counts.update(line_token(*line) for line in text_lines(texts, [*articles, ""]))
                 signs = mix(key + np.fromiter(counts.values(), np.uint64, len(counts))).view(np.int64).tolist()
                 for (path, n), sign in zip(counts.items(), signs):
                     for of in (site, ""):
@@ -179,9 +199,12 @@ def nested(template: Iterable[str]) -> set[str]:
 
 def _choose_slots(templates: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in templates:
-        slots = [main_slots(nested(t["path"] for t in tokens if t["valid"]), {t["path"]: t["chars"] for t in tokens})
-                 for tokens in frame["tokens"]]
-        yield pd.DataFrame({"site": frame["site"], "slots": slots})
+        slots, repeated = [], []
+        for tokens in frame["tokens"]:
+            elements = [t for t in tokens if not t["path"].startswith("\n")]
+            slots.append(main_slots(nested(t["path"] for t in elements if t["valid"]), {t["path"]: t["chars"] for t in elements}))
+            repeated.append([t["path"] for t in tokens if t["path"].startswith("\n")])
+        yield pd.DataFrame({"site": frame["site"], "slots": slots, "repeated": repeated})
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
@@ -192,12 +215,16 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """
     tokens = pages.mapInArrow(
         _count_tokens, "site string, path string, pages long, count long, chars long, vector long")
+    # Most lines stand on one page only; on fewer pages than these nothing is on most pages of a site with enough.
+    enough = (F.col("pages") >= SUPPORT * LEAST_PAGES) | (F.col("site") == "") & ~F.col("path").startswith("\n")
     tokens = stored(tokens.groupBy("site", "path").agg(
         F.sum("pages").alias("pages"), F.sum("count").alias("count"), F.sum("chars").alias("chars"),
-        F.bit_xor("vector").alias("vector")), "page-tokens")
+        F.bit_xor("vector").alias("vector")).where(enough), "page-tokens")
     sites = tokens.where("path = ''").select("site", F.col("pages").alias("all_pages")).where(
         (F.col("all_pages") >= LEAST_PAGES) | (F.col("site") == ""))
     often = tokens.join(sites, "site").where(F.col("pages") >= SUPPORT * F.col("all_pages"))
+    # On few pages a line can be on most of them by chance.
+    often = often.where(~F.col("path").startswith("\n") | (F.col("all_pages") >= LEAST_PAGES))
     classes = often.groupBy("site", "vector", "pages").agg(
         F.collect_list(F.struct("path", "chars")).alias("tokens"), F.max(F.col("count") / F.col("pages")).alias("each"))
     valid = (F.size("tokens") >= 3) | (F.col("each") == 1)
@@ -208,8 +235,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "html"):
-            texts = [main_text(html.as_py(), slots) for html, slots in
-                     zip(batch.column("html"), batch.column("slots").to_pylist())]
+            texts = [main_text(html.as_py(), slots, set(repeated)) for html, slots, repeated in
+                     zip(batch.column("html"), batch.column("slots").to_pylist(), batch.column("repeated").to_pylist())]
             yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"),
                                    "text": pa.array(texts, pa.string())})
 
@@ -219,16 +246,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Reads page_id, url and html.  Returns one row per row of ``pages``: page_id, url and text.  A null
     html gives an empty text; a page without a url uses the template of all sites.  Character
-    references are decoded.  Nothing else inside the main text is dropped or cut.
+    references are decoded.  Lines that most pages of the site share are left out.  Nothing else
+    inside the main text is dropped or cut.
     """
     html = F.coalesce("html", F.lit(""))
     site = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://(?:www\.)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", site.alias("site"), html.alias("html"))
     templates = site_templates(rows.where("html <> ''").withColumn("page", F.xxhash64("page_id", "html")))
-    slots = stored(templates.mapInPandas(_choose_slots, "site string, slots array<string>"), "page-slots")
+    slots = stored(templates.mapInPandas(_choose_slots, "site string, slots array<string>, repeated array<string>"), "page-slots")
     # One row, whatever the number of pages.
     common = slots.where("site = ''").first()
-    common = F.array(*[F.lit(s) for s in (common["slots"] if common else [""])])
+    common = {"slots": common["slots"], "repeated": common["repeated"]} if common else {"slots": [""], "repeated": []}
+    common = {name: F.array(*map(F.lit, values)).cast("array<string>") for name, values in common.items()}
     return (rows.join(slots.where("site <> ''"), "site", "left")
-            .select("page_id", "url", "html", F.coalesce("slots", common).alias("slots"))
+            .select("page_id", "url", "html", *[F.coalesce(name, values).alias(name) for name, values in common.items()])
             .mapInArrow(_extract, "page_id long, url string, text string"))

@@ -61,3 +61,13 @@ def test_no_part_of_the_article_is_missing(spark, body):
     rows = [(p[3], "http://c.example/", f"<body><header>Site</header>{body.format(*p)}<footer>End</footer></body>") for p in parts]
     found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {p[3]: "\n".join(p[:3]) for p in parts}
+
+
+def test_lines_that_a_site_repeats_are_left_out(spark):
+    rng = random.Random(10)
+    own = [sentences(rng, 4) for _ in range(10)]
+    html = "<article><p>{}</p><p>Read this in our app</p><div>{}</div></article>"
+    rows = [(i, "http://d.example/", html.format(text, text[::-1])) for i, text in enumerate(own)]
+    rows.append((10, "http://d.example/", "<article><p>Read this in our app</p></article>"))
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {**{i: f"{text}\n{text[::-1]}" for i, text in enumerate(own)}, 10: "Read this in our app"}
