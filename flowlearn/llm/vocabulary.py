@@ -51,6 +51,7 @@ class TokenIds(WordCache):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = load_tokenizer(path)
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -65,6 +66,9 @@ class TokenIds(WordCache):
         if _UNUSUAL.search(text):
             return np.frombuffer(self.encode(text), "<u4")
         words = text.lower() if _LATIN.fullmatch(text) else text
+        # The library takes a special token only as it is written, so small letters could make one.
+        if words is not text and any(token in words for token in self.special):
+            return np.frombuffer(self.encode(text), "<u4")
         return np.frombuffer(b"".join(map(self.__getitem__, words.split())), "<u4")
 
 

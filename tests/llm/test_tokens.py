@@ -17,6 +17,7 @@ from flowlearn.llm.packing import choose_cuts, pack_documents, pack_stream
 from flowlearn.llm.piece_bpe import encode_pieces, load_vocabulary
 from flowlearn.llm.piece_bpe import decode as decode_pieces
 from flowlearn.llm.token_counts import token_counts
+from flowlearn.llm.vocabulary import token_ids
 from flowlearn.session import work_dir
 
 
@@ -122,3 +123,9 @@ def test_empty_tables_give_empty_results(spark):
     assert pack_documents(none, vocabulary("word_bpe_49k.json")).count() == 0
     assert encode_pieces(none, vocabulary("piece_bpe_32k.model")).count() == 0
     assert token_counts(none, vocabulary("byte_bpe_50k.json"), os.path.join(work_dir(spark, "test"), "counts")).count() == 0
+
+
+def test_special_tokens_count_only_as_they_are_written():
+    texts = ["one <|endoftext|> two", "one <|ENDOFTEXT|> two", "<|EndOfText|>", "One<|endoftext|>. <|EndOfText|>"]
+    ids = token_ids(vocabulary("word_bpe_49k.json"))
+    assert [ids(t).tolist() for t in texts] == plain_ids("word_bpe_49k.json", texts)
