@@ -11,9 +11,12 @@ from __future__ import annotations
 import math
 import os
 import zlib
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +28,8 @@ from flowlearn.operators.learners import fit_forest, predict, predict_many
 from flowlearn.operators.ledger import read_keyed
 from flowlearn.streaming import records as R
 
-# Windows with at most this many training records are stepped on the driver; larger ones by Spark aggregates.
-LOCAL_WINDOW_ROWS = 50_000
+# Training records that one task steps through by itself; the gradients of a larger window are summed over its tasks.
+TASK_ROWS = 50_000
 # Members applied per scoring pass of the streaming ensemble.
 MEMBERS_PER_PASS = 40
 
@@ -76,36 +79,81 @@ def predict_handler(out_dir: str, w: list[float]):
         d = _decoded(fresh).where(F.col("valid") & (F.col("topic") == R.TEST_TOPIC))
         m = margin(F.col("x"), w)
         out = d.select(*R.RECORD_KEY, m.alias("margin"), R.binary_target(F.col("label")).alias("target"))
-        out = out.withColumn("prediction", F.when(F.col("margin") > 0, 1).otherwise(0)).select(
+        out = out.withColumn("prediction", F.when(F.nanvl("margin", F.lit(0.0)) > 0, 1).otherwise(0)).select(
             *R.RECORD_KEY, "margin", "prediction", "target")
         R.write_batch(out, os.path.join(out_dir, "predictions"), batch_id)
     return handle
 
 
-def _sgd_steps(x: np.ndarray, y: np.ndarray, w: np.ndarray, steps: int, rate: float) -> np.ndarray:
-    for t in range(1, steps + 1):
-        p = 1.0 / (1.0 + np.exp(-(x @ w)))
-        w = w - (rate / math.sqrt(t)) * ((p - y) @ x) / len(y)
-    return w
+def _gradient(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Summed gradient of the logistic loss over some records."""
+    with np.errstate(over="ignore"):
+        return (1.0 / (1.0 + np.exp(-(x @ w))) - y) @ x
 
 
-def _sgd_steps_spark(rows: DataFrame, w: np.ndarray, steps: int, rate: float) -> np.ndarray:
-    """The same steps with each gradient as one Spark aggregate, for windows too large for one machine."""
-    d = len(w)
-    for t in range(1, steps + 1):
-        z = margin(F.col("x"), list(w))
-        resid = F.lit(1.0) / (F.lit(1.0) + F.exp(-z)) - F.col("y")
-        g = rows.select(F.posexplode(F.transform("x", lambda v: v * resid)).alias("j", "g")) \
-            .groupBy("j").agg(F.sum("g").alias("g")).collect()
-        n = rows.count()
-        grad = np.zeros(d)
-        for r in g:
-            grad[r["j"]] = r["g"]
-        w = w - (rate / math.sqrt(t)) * grad / n
-    return w
+def _step(w: np.ndarray, gradient: np.ndarray, n: int, t: int, rate: float) -> np.ndarray:
+    return w - (rate / math.sqrt(t)) * gradient / n
+
+
+def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+    return x, batch.column("y").to_numpy()
+
+
+def _windows_in_task(w: np.ndarray, steps: int, rate: float):
+    """Takes all steps of whole windows, which come one after the other, in the task that holds them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = w
+        parts = ((start, part) for batch in batches for start, part in _by_window(batch))
+        for start, group in groupby(parts, key=lambda p: p[0]):
+            x, y = (np.concatenate(a) for a in zip(*(_arrays(part) for _, part in group)))
+            right = int(((x @ now > 0) == (y > 0)).sum())
+            for t in range(1, steps + 1):
+                now = _step(now, _gradient(x, y, now), len(y), t, rate)
+            yield pa.RecordBatch.from_arrays([pa.array([start]), pa.array([len(y)]), pa.array([right]), pa.array([now.tolist()])],
+                                             names=["start", "n", "right", "coefficients"])
+    return run
+
+
+def _by_window(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cuts a batch, sorted by window, where the window changes."""
+    start = batch.column("start").to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(start)) + 1).tolist(), len(start)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield int(start[a]), batch.slice(a, b - a)
+
+
+def _summed(rows: DataFrame, w: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """Gradient, number of records and right predictions at ``w``: one vector a task, added up by Spark."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(w) + 2)
+        for batch in batches:
+            if batch.num_rows:
+                x, y = _arrays(batch)
+                total += [*_gradient(x, y, w), len(y), ((x @ w > 0) == (y > 0)).sum()]
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], names=["g"])
+    sums = rows.mapInArrow(run, "g array<double>").agg(*[F.sum(F.get("g", F.lit(j))) for j in range(len(w) + 2)]).first()
+    return np.array(sums[:-2]), int(sums[-2]), int(sums[-1])
+
+
+def stretches(sizes: list[tuple[int, int]], most: int) -> list[list[tuple[int, int]]]:
+    """Windows (start, records) in time order, cut into stretches of at most ``most`` records or a single window."""
+    out: list[list[tuple[int, int]]] = []
+    for start, n in sorted(sizes):
+        if out and sum(k for _, k in out[-1]) + n <= most:
+            out[-1].append((start, n))
+        else:
+            out.append([(start, n)])
+    return out
 
 
 def sgd_handler(out_dir: str, d: int = 115, steps: int = 50, rate: float = 0.1):
+    """Gradient steps per 10-second window, in time order; coefficients are stored under the micro-batch id.
+
+    No record reaches the driver.  Windows that a task can hold are stepped there, many in one Spark job.  A
+    larger window takes one job a step, whose tasks return the sums of their gradients.
+    """
     coef_dir = os.path.join(out_dir, "coefficients")
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
@@ -114,37 +162,33 @@ def sgd_handler(out_dir: str, d: int = 115, steps: int = 50, rate: float = 0.1):
         w = np.zeros(d)
         if prior is not None:
             last = (prior.where(F.col("batch_id") < F.lit(int(batch_id)))
-                    .orderBy(F.col("window_start").desc()).limit(1).collect())
+                    .orderBy(F.desc("batch_id"), F.desc("window_start")).limit(1).collect())
             if last:
                 w = np.array(last[0]["coefficients"], dtype=float)
         rows = (_decoded(fresh).where(F.col("valid") & (F.col("topic") == R.TRAIN_TOPIC))
-                .select(R.window_start(F.col("ts")).alias("window_start"),
+                .select(F.unix_micros(R.window_start(F.col("ts"))).alias("start"),
                         F.transform(R.features(F.col("x")), lambda v: F.nanvl(v, F.lit(0.0))).alias("x"),
                         R.binary_target(F.col("label")).cast("double").alias("y"))).persist()
-        sizes = dict((r["window_start"], r["n"]) for r in
-                     rows.groupBy("window_start").agg(F.count("*").alias("n")).collect())
-        local = (rows.where(F.col("window_start").isin(*[k for k, n in sizes.items() if n <= LOCAL_WINDOW_ROWS]))
-                 .groupBy("window_start").agg(F.collect_list("x").alias("xs"), F.collect_list("y").alias("ys"))
-                 .orderBy("window_start"))
-        local_iter = local.toLocalIterator()
-        pending = next(local_iter, None)
+        sizes = [(r["start"], r["n"]) for r in rows.groupBy("start").agg(F.count("*").alias("n")).collect()]
         out = []
-        for ws in sorted(sizes):
-            if sizes[ws] <= LOCAL_WINDOW_ROWS:
-                x = np.array(pending["xs"], dtype=float)
-                y = np.array(pending["ys"], dtype=float)
-                pre = float(np.mean(((x @ w) > 0).astype(float) == y))
-                w = _sgd_steps(x, y, w, steps, rate)
-                pending = next(local_iter, None)
-            else:
-                win = rows.where(F.col("window_start") == F.lit(ws))
-                pre = win.agg(F.avg(((margin(F.col("x"), list(w)) > 0).cast("double") == F.col("y"))
-                                    .cast("double"))).first()[0]
-                w = _sgd_steps_spark(win, w, steps, rate)
-            out.append((ws, int(sizes[ws]), pre, [float(v) for v in w]))
+        for stretch in stretches(sizes, TASK_ROWS):
+            part = rows.where(F.col("start").between(stretch[0][0], stretch[-1][0]))
+            if sum(n for _, n in stretch) <= TASK_ROWS:
+                done = part.repartition(1).sortWithinPartitions("start").mapInArrow(
+                    _windows_in_task(w, steps, rate), "start long, n long, right long, coefficients array<double>")
+                out += [tuple(r) for r in done.collect()]
+                w = np.array(max(out)[3])
+                continue
+            start, first = stretch[0][0], None
+            for t in range(1, steps + 1):
+                gradient, n, right = _summed(part, w)
+                first = right if first is None else first
+                w = _step(w, gradient, n, t, rate)
+            out.append((start, n, first, w.tolist()))
         rows.unpersist()
-        table = spark.createDataFrame(out, "window_start timestamp, n bigint, prequential_accuracy double, "
-                                           "coefficients array<double>")
+        table = spark.createDataFrame(out, "start long, n long, right long, coefficients array<double>").select(
+            F.timestamp_micros("start").alias("window_start"), "n", (F.col("right") / F.col("n")).alias("prequential_accuracy"),
+            "coefficients")
         R.write_batch(table, coef_dir, batch_id)
     return handle
 

@@ -53,7 +53,7 @@ def test_small_and_large_sgd_windows_agree_with_a_missing_statistic(spark, tmp_p
     fresh = fresh.withColumn("ts", F.timestamp_micros("us")).drop("us")
     results = []
     for most in (1000, 0):
-        monkeypatch.setattr(consumers, "LOCAL_WINDOW_ROWS", most)
+        monkeypatch.setattr(consumers, "TASK_ROWS", most)
         out = str(tmp_path / str(most))
         consumers.sgd_handler(out, steps=4)(fresh, 0)
         results.append(spark.read.parquet(f"{out}/coefficients").orderBy("window_start").toPandas())
@@ -97,3 +97,18 @@ def test_stream_ensemble_laws(spark, sf_tiny):
     n_train_windows = (recs.where(F.col("topic") == R.TRAIN_TOPIC)
                        .select(R.window_start(F.col("ts"))).distinct().count())
     assert got.n_members.max() <= n_train_windows
+
+
+def test_windows_are_stepped_in_stretches():
+    sizes = [(30, 5), (10, 2), (20, 3), (40, 20), (50, 1)]
+    assert consumers.stretches(sizes, 10) == [[(10, 2), (20, 3), (30, 5)], [(40, 20)], [(50, 1)]]
+    assert consumers.stretches([], 10) == []
+
+
+def test_a_margin_that_is_no_number_predicts_benign(spark, tmp_path):
+    """A made-up record with a NaN statistic."""
+    line = ",".join(["7", "NaN", *["1"] * 113, "syn"])
+    fresh = spark.createDataFrame([(R.TEST_TOPIC, 0, 0, "1", line)], "topic string, partition int, offset long, key string, value string")
+    consumers.predict_handler(str(tmp_path), [1.0] * 115)(fresh.withColumn("ts", F.timestamp_micros(F.lit(0))), 0)
+    found = spark.read.parquet(f"{tmp_path}/predictions").first()
+    assert math.isnan(found["margin"]) and found["prediction"] == 0
