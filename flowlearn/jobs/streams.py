@@ -40,7 +40,7 @@ def stream_records(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def stream_batch_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct records per topic and epoch-aligned 10-second interval of their own timestamps."""
     out_dir = out_dir or work_dir(spark, "stream-counts")
-    R.run_stream(_stream(spark, data_dir), out_dir, C.counts_handler(out_dir))
+    R.run_stream(_stream(spark, data_dir), out_dir, C.counts_handler(out_dir), lateness=R.LATENESS)
     return C.final_counts(spark, out_dir)
 
 
@@ -57,7 +57,7 @@ def stream_predict(spark: SparkSession, data_dir: str, coefficients: list[float]
 def stream_logistic_sgd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Coefficients of a binary logistic model after the gradient steps of each 10-second train window."""
     out_dir = out_dir or work_dir(spark, "stream-sgd")
-    R.run_stream(_stream(spark, data_dir, None), out_dir, C.sgd_handler(out_dir))
+    R.run_stream(_stream(spark, data_dir), out_dir, C.sgd_handler(out_dir), lateness=R.LATENESS)
     t = spark.read.parquet(os.path.join(out_dir, "coefficients"))
     return t.select("window_start", "n", "prequential_accuracy", "coefficients")
 
@@ -66,7 +66,7 @@ def stream_incremental_ensemble(spark: SparkSession, data_dir: str, out_dir: str
                                 seed: int = 0) -> DataFrame:
     """One weighted forest per 10-second train window; each window's test records scored by all members so far."""
     out_dir = out_dir or work_dir(spark, "stream-ensemble")
-    R.run_stream(_stream(spark, data_dir, None), out_dir, C.ensemble_handler(out_dir, seed=seed))
+    R.run_stream(_stream(spark, data_dir), out_dir, C.ensemble_handler(out_dir, seed=seed), lateness=R.LATENESS)
     t = spark.read.parquet(os.path.join(out_dir, "accuracy"))
     return t.select("window_start", "n_test", F.col("n_members").cast("int"), "ensemble_accuracy")
 

@@ -239,10 +239,11 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
             rows = train.where(F.col("window_start") == F.lit(ws))
             part = uniform(salt("stream-holdout", seed, ws.isoformat()), F.col("_key")) < F.lit(1.0 - holdout)
             rows = rows.withColumn("_fit", part)
-            if rows.where("_fit").isEmpty():
-                return None
-            model = fit_forest(rows.where("_fit"), seed=_seed("stream-forest", seed, ws.isoformat()))
-            s = (predict(model, rows.where(~F.col("_fit")), "p")
+            n, n_fit = rows.agg(F.count("*"), F.count_if("_fit")).first()
+            # Where one side would be empty, all rows serve as both.
+            fitted, held = (rows, rows) if n_fit in (0, n) else (rows.where("_fit"), rows.where("not _fit"))
+            model = fit_forest(fitted, seed=_seed("stream-forest", seed, ws.isoformat()))
+            s = (predict(model, held, "p")
                  .agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first())
             path = os.path.join(out_dir, "models", f"batch={batch_id}", f"window={k}")
             model.write().overwrite().save(path)
@@ -250,7 +251,7 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
             return ws, s["c"], s["n"], path, model
 
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            fitted = [f for f in pool.map(fit, enumerate(windows)) if f is not None]
+            fitted = list(pool.map(fit, enumerate(windows)))
         new = [(no, ws, member_log_weight(c, n, no), path, model)
                for no, (ws, c, n, path, model) in enumerate(fitted, first_no)]
 
@@ -307,5 +308,8 @@ def _score_in_passes(test: DataFrame, members: list, first_new: int, cached: lis
             *[(F.col(f"t{c}") + F.coalesce(totals[c], F.lit(0.0))).alias(f"t{c}") for c in range(k)],
             (F.col("n_members") + n_active).alias("n_members")).persist()
         cached.append(acc)
+        if len(cached) > 1:  # fill this pass's cache, then let go of the one it was built from
+            acc.count()
+            cached.pop(0).unpersist()
     return acc.select("window_start", "label", "n_members",
                       positive_argmax([F.round(F.col(f"t{c}"), 6) for c in range(k)]).alias("prediction"))

@@ -30,7 +30,10 @@ TRAIN_TOPIC = "flows-train"
 TEST_TOPIC = "flows-test"
 RECORD_KEY = ["topic", "partition", "offset"]
 RECORD_SCHEMA = "topic string, partition int, offset bigint, key string, value string, ts timestamp"
+RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "ts"]
 WINDOW = "10 seconds"
+# Records arrive up to six hours late.
+LATENESS = 6 * 3600
 
 
 # ---------------------------------------------------------------- publishing
@@ -129,19 +132,63 @@ def new_records(batch: DataFrame, batch_id: int, keys_dir: str) -> DataFrame:
     return fresh.join(seen, RECORD_KEY, "left_anti")
 
 
+def settle(fresh: DataFrame, batch_id: int, open_dir: str, lateness: int) -> DataFrame:
+    """Records whose 10-second interval is over; the others wait in the table at ``open_dir``.
+
+    An interval is over once a record arrived whose time is ``lateness`` seconds past the interval's end.  So an
+    interval is handled once and whole, however its records were spread over micro-batches.  The waiting records
+    are stored under the micro-batch id, with one more row that holds the latest time seen.
+    """
+    waiting = read_keyed(fresh.sparkSession, open_dir, fresh.columns + ["batch_id"])
+    rows = fresh
+    if waiting is not None:
+        earlier = waiting.where(F.col("batch_id") < F.lit(int(batch_id)))
+        last = earlier.agg(F.max("batch_id")).first()[0]
+        rows = rows.unionByName(earlier.where(F.col("batch_id") == F.lit(last)).drop("batch_id"))
+    latest = rows.agg(F.max("ts")).first()[0]
+    over = F.coalesce(F.window("ts", WINDOW).end + F.make_dt_interval(secs=F.lit(lateness)) <= F.lit(latest), F.lit(False))
+    rows = rows.select("*", over.alias("over"))
+    clock = rows.sparkSession.range(1).select(*[
+        (F.lit(latest) if f.name == "ts" else F.lit(None)).cast(f.dataType).alias(f.name) for f in fresh.schema])
+    write_batch(rows.where("not over and topic is not null").drop("over").unionByName(clock), open_dir, batch_id)
+    return rows.where("over and topic is not null").drop("over")
+
+
+def _finish(spark: SparkSession, open_dir: str, handler: Callable[[DataFrame, int], None]) -> None:
+    """Handles the intervals that still wait after the last record of a finite source."""
+    waiting = read_keyed(spark, open_dir, RECORD_COLUMNS + ["batch_id"])
+    if waiting is None:
+        return
+    last = waiting.agg(F.max("batch_id")).first()[0]
+    rows = waiting.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    left = rows.where("topic is not null")
+    if left.isEmpty():
+        return
+    handler(left, last + 1)
+    write_batch(rows.where("topic is null"), open_dir, last + 1)
+
+
 def run_stream(stream: DataFrame, out_dir: str, handler: Callable[[DataFrame, int], None],
-               available_now: bool = True, processing_time: str = WINDOW):
+               available_now: bool = True, processing_time: str = WINDOW, lateness: int | None = None):
     """Runs ``handler(new_distinct_records, batch_id)`` on every micro-batch, then records the batch's keys.
 
     With ``available_now`` the query processes everything present and stops
     (a restart continues from the checkpoint); otherwise it triggers every
     ``processing_time`` and the caller owns the returned query.
+
+    With ``lateness``, in seconds, the handler gets whole 10-second intervals in
+    time order, each once it is over (see ``settle``); ids then count in twos, and
+    the odd ones are for what was left at the end of a finite source.  A record
+    that comes later still is handled as an interval of its own.
     """
-    keys_dir = os.path.join(out_dir, "keys")
+    keys_dir, open_dir = os.path.join(out_dir, "keys"), os.path.join(out_dir, "open")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         fresh = new_records(batch, batch_id, keys_dir).persist()
-        handler(fresh, batch_id)
+        if lateness is None:
+            handler(fresh, batch_id)
+        else:
+            handler(settle(fresh, 2 * batch_id, open_dir, lateness), 2 * batch_id)
         write_batch(fresh.select(*RECORD_KEY).sortWithinPartitions("topic", "partition", "offset"),
                     keys_dir, batch_id)
         fresh.unpersist()
@@ -151,6 +198,8 @@ def run_stream(stream: DataFrame, out_dir: str, handler: Callable[[DataFrame, in
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        if lateness is not None:
+            _finish(stream.sparkSession, open_dir, handler)
     return query
 
 
