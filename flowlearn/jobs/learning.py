@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +23,8 @@ from flowlearn.plans import boosting, committees, incremental
 from flowlearn.session import work_dir
 from flowlearn.sources.tables import labelled, read_members, read_table, read_votes, sample_labels
 
-# Members applied in one pass over the rows.
-MEMBERS_PER_PASS = 40
+# Models applied in one pass over the rows.
+MODELS_PER_PASS = 40
 
 
 def samples(spark: SparkSession, data_dir: str, sanitized: bool = True, labelled_only: bool = True) -> DataFrame:
@@ -84,29 +83,46 @@ def student_model(spark: SparkSession, data_dir: str, trials: int = 1, out_dir:
                                        seed=seed)["students"]
 
 
-def score_members(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
-    """Every stored incremental member applied to every sample row: row_id, member_id, prediction.
+def score_members(spark: SparkSession, data_dir: str, member_ids: list[int] | None = None, seed: int = 0,
+                  threads: int = 8) -> DataFrame:
+    """Every member of the registry, or those asked for, applied to every sample row: member_id, row_id, prediction.
 
-    The members are the incremental ones of the registry.  Their forests come from an
-    incremental run with as many trials (fitted first, or loaded from ``out_dir`` when it
-    already holds one), matched by trial and batch.  Members are applied in passes, so
-    the plan of each stays small.
+    A member is fitted anew on its batch's labelled train rows, a forest as in ``random_forest`` and a tree or
+    stump as in ``decision_tree``.  Members of the same learner and batch share one fit and one column of
+    predictions.  A member whose batch has no labelled train rows predicts null.
     """
-    out_dir = out_dir or work_dir(spark, "score-members")
-    registry = (read_members(spark, data_dir, "incremental").select("member_id", "trial", "batch_id").distinct()
-                .orderBy("member_id").collect())
-    trials = 1 + max((m["trial"] for m in registry), default=-1)
-    run = incremental.run_incremental(spark, samples(spark, data_dir), out_dir, trials, "weibull", seed=seed)
-    paths = {(r["trial"], r["batch_id"]): r["model_path"] for r in run["ledger"].where("model_path is not null").collect()}
-    fitted = [(m["member_id"], paths[m["trial"], m["batch_id"]]) for m in registry if (m["trial"], m["batch_id"]) in paths]
-    rows = read_table(spark, data_dir, "flow_samples").select("row_id", sanitize(F.col("x")).alias("x"))
-    scored = spark.createDataFrame([], "row_id bigint, member_id int, prediction int")
-    for start in range(0, len(fitted), MEMBERS_PER_PASS):
-        part = fitted[start:start + MEMBERS_PER_PASS]
-        models = [RandomForestClassificationModel.load(path) for _, path in part]
-        votes = F.array(*[F.struct(F.lit(i).alias("member_id"), F.col(f"p{i}").alias("prediction")) for i, _ in part])
-        some = learners.predict_many(models, rows, [f"p{i}" for i, _ in part]).select("row_id", F.explode(votes).alias("v"))
-        scored = scored.unionByName(some.select("row_id", "v.member_id", "v.prediction"))
+    registry = read_members(spark, data_dir).select("member_id", "learner", "batch_id").distinct()
+    if member_ids is not None:
+        registry = registry.where(F.col("member_id").isin(*member_ids))
+    shared: dict[tuple[bool, int], list[int]] = {}
+    for m in registry.orderBy("member_id").collect():
+        shared.setdefault((m["learner"] == "forest", m["batch_id"]), []).append(m["member_id"])
+
+    def fit(key: tuple[bool, int]):
+        forest, batch = key
+        rows = samples(spark, data_dir, sanitized=forest).where((F.col("batch_id") == batch) & (F.col("role") == "train"))
+        if rows.isEmpty():
+            return None
+        if not forest:
+            return learners.fit_tree(rows)
+        part = rows.where(uniform(salt("holdout", seed, 0, batch), F.col("row_id")) < F.lit(0.7))
+        return learners.fit_forest(rows if part.isEmpty() else part, seed=seed)
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        models = dict(zip(shared, pool.map(fit, shared)))
+    scored = spark.createDataFrame([], "member_id int, row_id bigint, prediction int")
+    table = read_table(spark, data_dir, "flow_samples")
+    for forest in (True, False):
+        rows = table.select("row_id", (sanitize(F.col("x")) if forest else F.col("x")).alias("x"))
+        keys = [k for k in shared if k[0] == forest]
+        for start in range(0, len(keys), MODELS_PER_PASS):
+            part = keys[start:start + MODELS_PER_PASS]
+            fitted = [k for k in part if models[k] is not None]
+            votes = [F.struct(F.lit(member).cast("int").alias("member_id"), (
+                F.col(f"p{k[1]}") if models[k] is not None else F.lit(None)).cast("int").alias("prediction"))
+                for k in part for member in shared[k]]
+            some = learners.predict_many([models[k] for k in fitted], rows, [f"p{k[1]}" for k in fitted])
+            scored = scored.unionByName(some.select("row_id", F.inline(F.array(*votes))))
     return scored
 
 

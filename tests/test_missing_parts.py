@@ -10,7 +10,7 @@ from flowlearn.functions.weights import log_weibull_value
 from flowlearn.jobs import learning
 from flowlearn.operators.learners import LinearSVMClassifier
 from flowlearn.sources.capture_lines import line_category
-from flowlearn.sources.tables import read_members
+from flowlearn.sources.tables import read_members, read_table
 from flowlearn.streaming.consumers import member_log_weight
 
 
@@ -29,11 +29,21 @@ def test_svm_predicts_only_the_classes_present(spark):
     assert {r["p"] for r in LinearSVMClassifier().fit(one).predict(rows, "p").collect()} == {3}
 
 
-def test_scored_members_are_those_of_the_registry(spark, sf_tiny):
-    ids = {r["member_id"] for r in read_members(spark, sf_tiny, "incremental").collect()}
-    votes = learning.score_members(spark, sf_tiny)
-    assert {r["member_id"] for r in votes.select("member_id").distinct().collect()} <= ids
-    assert votes.count() == votes.select("row_id", "member_id").distinct().count() > 0
+def test_every_member_scores_every_row(spark, sf_tiny, tmp_path):
+    """All kinds of members score all rows; one whose batch has no labelled train rows predicts null."""
+    for name in ("flow_samples", "members"):
+        read_table(spark, sf_tiny, name).where("batch_id < 3").withColumn(
+            *(("label_name", F.when(F.expr("batch_id = 2 and role = 'train'"), None).otherwise(F.col("label_name")))
+              if name == "flow_samples" else ("n_train", F.col("n_train")))).write.parquet(str(tmp_path / f"{name}.parquet"))
+    members, rows = read_members(spark, str(tmp_path)), read_table(spark, str(tmp_path), "flow_samples")
+    votes = learning.score_members(spark, str(tmp_path)).persist()
+    assert members.select("run_kind").distinct().count() == 3
+    pairs = members.select("member_id").crossJoin(rows.select("row_id"))
+    assert votes.count() == pairs.count() and votes.select("member_id", "row_id").exceptAll(pairs).isEmpty()
+    empty = {r["member_id"] for r in members.where("batch_id = 2").collect()}
+    assert {r["member_id"] for r in votes.where("prediction is null").select("member_id").distinct().collect()} == empty
+    some = learning.score_members(spark, str(tmp_path), member_ids=[r[0] for r in members.select("member_id").take(2)])
+    assert some.exceptAll(votes).isEmpty() and some.select("member_id").distinct().count() == 2
 
 
 def test_a_carriage_return_is_a_field_of_its_own(spark):
