@@ -13,14 +13,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlearn.functions.classes import BOT_CLASS_NAMES, label_code
 from flowlearn.functions.hashing import salt, uniform
 from flowlearn.jobs.bot import typed_flows
 from flowlearn.operators import learners, scoring
 from flowlearn.operators.features import sanitize
 from flowlearn.operators.learners import timed
 from flowlearn.operators.sampling import random_split
-from flowlearn.plans import boosting, committees, incremental
+from flowlearn.plans import backfill, boosting, committees, incremental
 from flowlearn.session import work_dir
+from flowlearn.sources import bot_flows
 from flowlearn.sources.tables import labelled, read_members, read_table, read_votes, sample_labels
 
 # Models applied in one pass over the rows.
@@ -83,6 +85,21 @@ def student_model(spark: SparkSession, data_dir: str, trials: int = 1, out_dir:
                                        seed=seed)["students"]
 
 
+def bot_flows_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
+    """The incremental ensemble on the named-column traffic table with its own five classes, one file a batch.
+
+    Half of the rows of a file test.  Models, ledger and a five-class confusion matrix per batch are stored in ``out_dir``.
+    """
+    out_dir = out_dir or work_dir(spark, "bot-ensemble")
+    flows = read_table(spark, data_dir, "bot_flows").dropDuplicates(["source_file", "line_no"])
+    rows = bot_flows.assemble(bot_flows.cast_features(flows))
+    row_id = F.xxhash64("source_file", "line_no")
+    role = F.when(uniform(salt("bot-test", seed), row_id) < F.lit(0.5), "test").otherwise("train")
+    rows = rows.select(row_id.alias("row_id"), F.regexp_extract("source_file", r"train(\d+)\.csv$", 1).try_cast("int").alias("batch_id"),
+                       role.alias("role"), sanitize(F.col("features")).alias("x"), label_code(F.col("label"), BOT_CLASS_NAMES).alias("label"))
+    return backfill.run_backfill(rows.where("batch_id is not null and label is not null"), out_dir, len(BOT_CLASS_NAMES), seed)
+
+
 def score_members(spark: SparkSession, data_dir: str, member_ids: list[int] | None = None, seed: int = 0,
                   threads: int = 8) -> DataFrame:
     """Every member of the registry, or those asked for, applied to every sample row: member_id, row_id, prediction.

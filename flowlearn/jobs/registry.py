@@ -36,6 +36,7 @@ JOBS = {
     "class_counts": samples.class_counts,
     "random_split": samples.random_split,
     "cumulative_batches": samples.cumulative_batches,
+    "feature_drift": samples.feature_drift,
     "weighted_split": samples.weighted_split,
     "weighted_distinct_sample": samples.weighted_distinct_sample,
     "mix_training_set": samples.mix_training_set,
@@ -61,6 +62,7 @@ JOBS = {
     "mlp": learning.mlp,
     "holdout_perceptron": learning.holdout_perceptron,
     "score_members": learning.score_members,
+    "bot_flows_ensemble": learning.bot_flows_ensemble,
     "incremental_ensemble": learning.incremental_ensemble,
     "incremental_ensemble_log_weights": learning.incremental_ensemble_log_weights,
     "incremental_ensemble_nb": learning.incremental_ensemble_nb,

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlearn.operators import features, sampling, scoring, voting
+from flowlearn.operators import drift, features, sampling, scoring, voting
 from flowlearn.sources.tables import read_members, read_table, read_votes, sample_labels
 
 
@@ -71,3 +71,8 @@ def mix_training_set(spark: SparkSession, data_dir: str, trust: float | None = N
     pseudo = (voting.pseudo_label(preds, batch_rows)
               .select("row_id", F.col("pseudo_label").alias("label")))
     return sampling.mix_training_set(labelled, pseudo, trust, seed).select("row_id", "label", "source")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and statistic, the greatest difference between its distribution and that of all earlier batches."""
+    return drift.feature_drift(read_table(spark, data_dir, "flow_samples").select("batch_id", "x"))

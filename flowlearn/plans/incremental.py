@@ -49,12 +49,14 @@ class Member:
 
 
 LEARNERS = ("forest", "naive_bayes")
+# Members applied in one pass over a batch's test rows.
+MEMBERS_PER_GROUP = 40
 
 
-def _fit(learner: str, rows: DataFrame, seed: int):
-    """(model, codes): a forest over the six classes, or naive Bayes over the classes present."""
+def _fit(learner: str, rows: DataFrame, seed: int, k: int):
+    """(model, codes): a forest over the ``k`` classes, or naive Bayes over the classes present."""
     if learner == "forest":
-        return fit_forest(rows, seed=seed), None
+        return fit_forest(rows, seed=seed, k=k), None
     if learner == "naive_bayes":
         nb = NaiveBayesClassifier().fit(rows)
         return nb.model, nb.classes
@@ -168,7 +170,7 @@ def _batch_step(spark, batch: DataFrame, members: list[Member], out_dir: str, tr
     weight, n_correct, n_eval, codes = None, 0, 0, None
     own_index, path, student_path, n_pseudo = None, None, None, None
     if not fit_rows.isEmpty():
-        model, codes = _fit(learner, fit_rows, _forest_seed(seed, trial, b, "member"))
+        model, codes = _fit(learner, fit_rows, _forest_seed(seed, trial, b, "member"), k)
         held = predict(model, train.where(~F.col("_fit")), "p", codes=codes)
         h = held.agg(F.count("*").alias("n"), F.count_if(F.col("p") == F.col("label")).alias("c")).first()
         n_eval, n_correct = int(h["n"]), int(h["c"] or 0)
@@ -188,21 +190,35 @@ def _batch_step(spark, batch: DataFrame, members: list[Member], out_dir: str, tr
 
 def _score(rows: DataFrame, members: list[Member], own_index: int | None, k: int):
     """One aggregate over the batch's labelled test rows: count, both accuracies and the k*k confusion cells."""
-    cols = [f"p{j}" for j in range(len(members))]
-    single = F.lit(None).cast("int") if own_index is None else F.col(cols[own_index])
-    scored = predict_many([m.model for m in members], rows, cols, codes=[m.codes for m in members])
-    voting = [j for j, m in enumerate(members) if m.weight is not None]
-    totals = class_totals_from_columns([cols[j] for j in voting], [members[j].weight for j in voting], k)
     tcols = [f"t{c}" for c in range(k)]
-    scored = (scored.select("label", single.alias("single"),
-                            *[t.alias(n) for t, n in zip(totals, tcols)])
-              .select("label", "single", positive_argmax([F.col(n) for n in tcols]).alias("prediction")))
+    scored = rows.select("x", "label", F.lit(None).cast("int").alias("single"), *[F.lit(0.0).alias(t) for t in tcols])
+    groups = [range(at, min(at + MEMBERS_PER_GROUP, len(members))) for at in range(0, len(members), MEMBERS_PER_GROUP)]
+    cached = None
+    for group in groups:
+        # Each group adds to the class totals of those before it, so the plan doesn't grow with the ensemble.
+        cols = [f"p{j}" for j in group]
+        voted = predict_many([members[j].model for j in group], scored, cols, codes=[members[j].codes for j in group])
+        voting = [j for j in group if members[j].weight is not None]
+        totals = class_totals_from_columns([f"p{j}" for j in voting], [members[j].weight for j in voting], k)
+        single = F.col(f"p{own_index}") if own_index in group else F.col("single")
+        scored = voted.select("x", "label", single.alias("single"), *[
+            (F.col(t) + F.coalesce(total, F.lit(0.0))).alias(t) for t, total in zip(tcols, totals)])
+        if group is not groups[-1]:
+            scored = scored.persist()
+            scored.count()
+            if cached is not None:
+                cached.unpersist()
+            cached = scored
+    scored = scored.select("label", "single", positive_argmax([F.col(n) for n in tcols]).alias("prediction"))
     label, pred = F.col("label"), F.col("prediction")
     cells = [F.count_if((label == F.lit(a)) & (pred == F.lit(p))).alias(f"c{a * k + p}")
              for a in range(k) for p in range(k)]
-    return scored.agg(F.count("*").alias("n"),
-                      F.avg((F.col("single") == label).cast("double")).alias("single"),
-                      F.avg((pred == label).cast("double")).alias("ens"), *cells).first()
+    found = scored.agg(F.count("*").alias("n"),
+                       F.avg((F.col("single") == label).cast("double")).alias("single"),
+                       F.avg((pred == label).cast("double")).alias("ens"), *cells).first()
+    if cached is not None:
+        cached.unpersist()
+    return found
 
 
 def _student(test: DataFrame, own: Member, path: str, seed: int) -> Member:

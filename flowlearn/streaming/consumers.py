@@ -21,6 +21,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlearn.functions.classes import NUM_CLASSES
 from flowlearn.functions.hashing import salt, uniform
 from flowlearn.functions.votes import class_totals_from_columns, positive_argmax
 from flowlearn.functions.weights import log_weibull_value
@@ -259,7 +260,7 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
         members += [(no, ws, w, m) for no, ws, w, _, m in new]
         test = d.where(F.col("topic") == R.TEST_TOPIC).select("_key", "window_start", "x", "label")
         cached: list[DataFrame] = []
-        scored = _score_in_passes(test, members, first_no, cached)
+        scored = score_in_passes(test, members, first_no, cached)
         acc = (scored.groupBy("window_start")
                .agg(F.count("*").alias("n_test"), F.max("n_members").cast("int").alias("n_members"),
                     F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("ensemble_accuracy")))
@@ -275,16 +276,16 @@ def ensemble_handler(out_dir: str, seed: int = 0, holdout: float = 0.3, threads:
     return handle
 
 
-def _score_in_passes(test: DataFrame, members: list, first_new: int, cached: list) -> DataFrame:
+def score_in_passes(test: DataFrame, members: list, first_new: int, cached: list, k: int = NUM_CLASSES) -> DataFrame:
     """Weighted vote of the members whose window precedes or equals each record's window.
 
     Members of earlier micro-batches vote on every record; a new member only on
     records of its own window or later.  Members are applied in passes of
     MEMBERS_PER_PASS, each pass adding its class totals, so the plan stays small
     however many members there are.  Each pass's totals are cached (and listed
-    in ``cached`` for the caller to release once the batch is written).
+    in ``cached`` for the caller to release once the batch is written).  ``single``
+    is the prediction of the record's own window's member.
     """
-    k = 6
     logs = [w for _, _, w, _ in members if w is not None and w != float("-inf")]
     # weights are exp(log weight); past the range of doubles all are scaled by one common factor,
     # which leaves every vote unchanged
@@ -294,22 +295,24 @@ def _score_in_passes(test: DataFrame, members: list, first_new: int, cached: lis
         return 0.0 if lw is None or lw == float("-inf") else math.exp(lw - shift)
 
     acc = test.select("_key", "window_start", "label", "x",
-                      *[F.lit(0.0).alias(f"t{c}") for c in range(k)], F.lit(0).alias("n_members"))
+                      *[F.lit(0.0).alias(f"t{c}") for c in range(k)], F.lit(0).alias("n_members"),
+                      F.lit(None).cast("int").alias("single"))
     for start in range(0, len(members), MEMBERS_PER_PASS):
         chunk = members[start:start + MEMBERS_PER_PASS]
         outs = [f"m{no}" for no, _, _, _ in chunk]
         scored = predict_many([m for _, _, _, m in chunk], acc, outs)
         active = [F.col("window_start") >= F.lit(ws) if no >= first_new else F.lit(True) for no, ws, _, _ in chunk]
         preds = [F.when(a, F.col(o)) for a, o in zip(active, outs)]
-        totals = class_totals_from_columns(preds, [weight(w) for _, _, w, _ in chunk])
+        totals = class_totals_from_columns(preds, [weight(w) for _, _, w, _ in chunk], k)
+        own = [F.when(F.col("window_start") == F.lit(ws), F.col(o)) for (_, ws, _, _), o in zip(chunk, outs)]
         n_active = sum((F.when(a, 1).otherwise(0) for a in active), F.lit(0))
         acc = scored.select(
             "_key", "window_start", "label", "x",
             *[(F.col(f"t{c}") + F.coalesce(totals[c], F.lit(0.0))).alias(f"t{c}") for c in range(k)],
-            (F.col("n_members") + n_active).alias("n_members")).persist()
+            (F.col("n_members") + n_active).alias("n_members"), F.coalesce("single", *own).alias("single")).persist()
         cached.append(acc)
         if len(cached) > 1:  # fill this pass's cache, then let go of the one it was built from
             acc.count()
             cached.pop(0).unpersist()
-    return acc.select("window_start", "label", "n_members",
+    return acc.select("window_start", "label", "n_members", "single",
                       positive_argmax([F.round(F.col(f"t{c}"), 6) for c in range(k)]).alias("prediction"))
