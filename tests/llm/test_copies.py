@@ -13,7 +13,7 @@ from text_rows import ODD_TEXTS, SCHEMA, documents, sentences, with_clashing_col
 from flowlearn.llm.components import components
 from flowlearn.llm.exact_copies import drop_exact_copies, exact_copies
 from flowlearn.llm.near_copies import drop_near_copies, near_copies
-from flowlearn.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages, sentence_runs
+from flowlearn.llm.repeated_passages import anchors, drop_repeated_passages, remove_repeated_passages, sentence_runs
 
 
 @pytest.fixture(scope="module")
@@ -154,6 +154,24 @@ def test_short_passages_in_running_text_go_whole(spark):
     assert [left[i] for i in range(1, len(texts), 2)] == want
 
 
+def test_a_word_said_over_and_over_stays_in_the_first_document(spark):
+    song = "la " * 60 + "end"
+    left = {r["row"]["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, [song])).collect()}
+    assert left == {0: song}
+    left = {r["row"]["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, [song, song])).collect()}
+    assert left == {0: song, 1: ""}
+
+
+def test_anchors_do_not_depend_on_the_other_texts_of_a_batch():
+    rng = random.Random(9)
+    texts = [sentences(rng, 1, n) for n in (3, 16, 25, 60, 200)]
+    whole = sentence_runs(pa.array(texts))
+    at = anchors(whole)
+    for i, text in enumerate(texts):
+        own = at[(at >= whole.first[i]) & (at < whole.first[i + 1])] - whole.first[i]
+        assert own.tolist() == anchors(sentence_runs(pa.array([text]))).tolist()
+
+
 def test_removed_sentences_are_those_of_later_equal_runs(spark):
     """Against a plain version: every run of three or more sentences is looked up among the earlier ones."""
     rng = random.Random(6)
