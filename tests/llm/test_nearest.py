@@ -49,6 +49,21 @@ def test_most_neighbours_are_found_through_buckets(spark, monkeypatch):
     assert sum(len(set(found[q]) & set(want[q])) for q in want) >= 0.95 * sum(map(len, want.values()))
 
 
+def test_small_numbers_rank_like_large_ones(spark):
+    vectors = np.random.default_rng(2).standard_normal((200, 8)) * 1e-7
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors.astype("f4"))]
+    assert _found(spark, rows, 20, 5) == _brute_force(vectors.astype("f4").astype(float) * 1e7, 20, 5)
+
+
+def test_queries_with_too_few_in_their_buckets_are_filled_up(spark, monkeypatch):
+    monkeypatch.setattr(module, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(module, "BLOCK_ROWS", 100)
+    vectors = np.random.default_rng(3).standard_normal((400, 8)).astype("f4")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], SCHEMA)
+    ranks = nearest(table, 20, 30, chance=0.05).groupBy("query_id").count().collect()
+    assert [r["count"] for r in ranks] == [30] * 20
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, None), (2, []), (3, [0.0, 0.0]), (4, [math.nan, 1.0]), (5, [math.inf, 1.0]), (6, [None, 1.0]),
             (7, [0.5, 1.0]), (8, [0.5, -1.0]), (None, [1.0, 1.0]), (7, [0.5, 1.0])]
