@@ -230,8 +230,10 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, chance: float = CH
     found = stored(_compare(queries, visits, stored_rows, best), "found")
     full = found.groupBy("query_id").count().where(F.col("count") >= k)
     rest = stored(queries.join(full, "query_id", "left_anti"), "open-queries")
-    every_vector = F.lit("all").alias("bucket")
-    whole = _compare(rest, rest.select("query_id", every_vector), rows.select("*", every_vector), _best_of_block(k))
+    blocks = math.ceil(n / BLOCK_ROWS)
+    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("string"))
+    every_block = F.explode(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: b.cast("string"))).alias("bucket")
+    whole = _compare(rest, rest.select("query_id", every_block), dealt, _best_of_block(k))
     found = found.join(full, "query_id", "left_semi").unionByName(whole)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
