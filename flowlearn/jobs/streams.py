@@ -13,8 +13,8 @@ from flowlearn.streaming import consumers as C
 from flowlearn.streaming import records as R
 
 
-def _stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = 1):
-    return R.record_stream(spark, R.file_glob(table_path(data_dir, "stream_records")), files_per_trigger=files_per_trigger)
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.record_stream(spark, R.file_glob(table_path(data_dir, "stream_records")))
 
 
 def publish_records(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -34,6 +34,8 @@ RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "ts"]
 WINDOW = "10 seconds"
 # Records arrive up to six hours late.
 LATENESS = 6 * 3600
+# Record files that one micro-batch takes, in bytes; it always takes one file at least.
+BATCH_BYTES = 1 << 30
 
 
 # ---------------------------------------------------------------- publishing
@@ -77,11 +79,11 @@ def decode(records: DataFrame, d: int = cl.NUM_FEATURES) -> DataFrame:
 
 
 def record_stream(spark: SparkSession, source: str, kafka_servers: str | None = None,
-                  topics: tuple[str, ...] = (TRAIN_TOPIC, TEST_TOPIC), files_per_trigger: int | None = 1) -> DataFrame:
+                  topics: tuple[str, ...] = (TRAIN_TOPIC, TEST_TOPIC), batch_bytes: int | None = None) -> DataFrame:
     """Both topics as one stream from the earliest offset, without committing offsets to the broker.
 
-    With ``files_per_trigger`` None a micro-batch takes all files that are there, so an
-    interval whose records lie in several of them is still handled as one.
+    A micro-batch takes files of ``batch_bytes`` together (``BATCH_BYTES`` by default), so the number of
+    micro-batches follows the size of the input and not the number of its files.
     """
     if kafka_servers:
         raw = (spark.readStream.format("kafka")
@@ -92,10 +94,8 @@ def record_stream(spark: SparkSession, source: str, kafka_servers: str | None =
                .load())
         return raw.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"), F.col("timestamp").alias("ts"))
-    files = spark.readStream.schema(RECORD_SCHEMA)
-    if files_per_trigger is not None:
-        files = files.option("maxFilesPerTrigger", files_per_trigger)
-    return files.parquet(source)
+    return (spark.readStream.schema(RECORD_SCHEMA)
+            .option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES).parquet(source))
 
 
 def file_glob(path: str) -> str:

@@ -12,6 +12,11 @@ from flowlearn.sources.tables import read_table
 from flowlearn.streaming import records as R
 
 
+@pytest.fixture(autouse=True)
+def one_file_a_batch(monkeypatch):
+    monkeypatch.setattr(R, "BATCH_BYTES", 1)
+
+
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     """The records of 12 ten-second intervals, once in one file and once dealt over three that arrive one by one."""
@@ -35,6 +40,17 @@ def test_files_do_not_matter(spark, tables, job):
         assert a[:2] == b[:2] and a[2] == b[2]
 
 
+@pytest.mark.parametrize("job", ["stream_batch_counts"])
+def test_small_files_share_a_micro_batch(spark, tables, tmp_path, monkeypatch, job):
+    commits = []
+    for most in (1, 1 << 30):
+        monkeypatch.setattr(R, "BATCH_BYTES", most)
+        out = tmp_path / str(most)
+        getattr(streams, job)(spark, str(tables / "several"), out_dir=str(out))
+        commits.append(len([f for f in os.listdir(out / "checkpoint" / "commits") if f.isdigit()]))
+    assert commits == [3, 1]
+
+
 def test_every_interval_is_counted_in_one_row(spark, tables, tmp_path):
     streams.stream_batch_counts(spark, str(tables / "several"), str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "counts"))
