@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -152,8 +153,9 @@ def stretches(sizes: list[tuple[int, int]], most: int) -> list[list[tuple[int, i
 def sgd_handler(out_dir: str, d: int = 115, steps: int = 50, rate: float = 0.1):
     """Gradient steps per 10-second window, in time order; coefficients are stored under the micro-batch id.
 
-    No record reaches the driver.  Windows that a task can hold are stepped there, many in one Spark job.  A
-    larger window takes one job a step, whose tasks return the sums of their gradients.
+    No record reaches the driver, and of a stretch of windows only the last coefficients do.  Windows that a task
+    can hold are stepped there, many in one Spark job.  A larger window takes one job a step, whose tasks return the
+    sums of their gradients.
     """
     coef_dir = os.path.join(out_dir, "coefficients")
 
@@ -171,14 +173,14 @@ def sgd_handler(out_dir: str, d: int = 115, steps: int = 50, rate: float = 0.1):
                         F.transform(R.features(F.col("x")), lambda v: F.nanvl(v, F.lit(0.0))).alias("x"),
                         R.binary_target(F.col("label")).cast("double").alias("y"))).persist()
         sizes = [(r["start"], r["n"]) for r in rows.groupBy("start").agg(F.count("*").alias("n")).collect()]
-        out = []
+        schema = "start long, n long, right long, coefficients array<double>"
+        out, stepped = [], []
         for stretch in stretches(sizes, TASK_ROWS):
             part = rows.where(F.col("start").between(stretch[0][0], stretch[-1][0]))
             if sum(n for _, n in stretch) <= TASK_ROWS:
-                done = part.repartition(1).sortWithinPartitions("start").mapInArrow(
-                    _windows_in_task(w, steps, rate), "start long, n long, right long, coefficients array<double>")
-                out += [tuple(r) for r in done.collect()]
-                w = np.array(max(out)[3])
+                stepped.append(part.repartition(1).sortWithinPartitions("start").mapInArrow(
+                    _windows_in_task(w, steps, rate), schema).persist())
+                w = np.array(stepped[-1].orderBy(F.desc("start")).first()["coefficients"])
                 continue
             start, first = stretch[0][0], None
             for t in range(1, steps + 1):
@@ -186,11 +188,12 @@ def sgd_handler(out_dir: str, d: int = 115, steps: int = 50, rate: float = 0.1):
                 first = right if first is None else first
                 w = _step(w, gradient, n, t, rate)
             out.append((start, n, first, w.tolist()))
-        rows.unpersist()
-        table = spark.createDataFrame(out, "start long, n long, right long, coefficients array<double>").select(
+        table = reduce(DataFrame.unionByName, stepped, spark.createDataFrame(out, schema)).select(
             F.timestamp_micros("start").alias("window_start"), "n", (F.col("right") / F.col("n")).alias("prequential_accuracy"),
             "coefficients")
         R.write_batch(table, coef_dir, batch_id)
+        for frame in [rows, *stepped]:
+            frame.unpersist()
     return handle
 
 
