@@ -40,7 +40,7 @@ def test_files_do_not_matter(spark, tables, job):
         assert a[:2] == b[:2] and a[2] == b[2]
 
 
-@pytest.mark.parametrize("job", ["stream_batch_counts", "stream_logistic_sgd", "stream_quarantine", "stream_predict"])
+@pytest.mark.parametrize("job", ["stream_batch_counts", "stream_logistic_sgd", "stream_quarantine", "stream_predict", "stream_records"])
 def test_small_files_share_a_micro_batch(spark, tables, tmp_path, monkeypatch, job):
     commits = []
     for most in (1, 1 << 30):
