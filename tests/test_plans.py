@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from flowlearn.jobs import bot, captures, samples, votes
+from flowlearn.streaming import records
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -51,3 +54,14 @@ def test_vote_log_shuffles_stay_few(spark, sf_tiny):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # the per-row grouping reuses the join's partitioning on row_id: no exchange between them
     assert plan.count("hashpartitioning(row_id") <= 3
+
+
+def _decoding_plan(spark, column: str) -> str:
+    line = F.col("id").cast("string")
+    rows = spark.range(1).select(F.lit(records.TEST_TOPIC).alias("topic"), line.alias("key"), line.alias("value"))
+    return records.decode(rows).select(column)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_checking_a_line_searches_it_with_one_pattern(spark):
+    plan = _decoding_plan(spark, "category")
+    assert plan.count("split(") == 1 and "regexp_" not in plan
