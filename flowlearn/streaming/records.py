@@ -75,7 +75,7 @@ def decode(records: DataFrame, d: int = cl.NUM_FEATURES) -> DataFrame:
             .withColumn("key_id", F.col("key").try_cast("bigint"))
             .withColumn("role", role)
             .withColumn("x", F.when(F.col("valid"), cl.parse_features(value, d)))
-            .withColumn("label", F.when(F.col("valid"), label_code(F.element_at(cl.fields(value), -1)))))
+            .withColumn("label", F.when(F.col("valid"), label_code(cl.last_field(value)))))
 
 
 def record_stream(spark: SparkSession, source: str, kafka_servers: str | None = None,

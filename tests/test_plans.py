@@ -65,3 +65,7 @@ def _decoding_plan(spark, column: str) -> str:
 def test_checking_a_line_searches_it_with_one_pattern(spark):
     plan = _decoding_plan(spark, "category")
     assert plan.count("split(") == 1 and "regexp_" not in plan
+
+
+def test_the_class_of_a_record_is_read_without_splitting_its_line_again(spark):
+    assert _decoding_plan(spark, "label").count("split(") == _decoding_plan(spark, "category").count("split(")
