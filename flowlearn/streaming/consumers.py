@@ -85,7 +85,7 @@ def margin(x, w: list[float]):
 
 def predict_handler(out_dir: str, w: list[float]):
     def handle(fresh: DataFrame, batch_id: int) -> None:
-        d = _decoded(fresh).where(F.col("valid") & (F.col("topic") == R.TEST_TOPIC))
+        d = _decoded(fresh.where(F.col("topic") == R.TEST_TOPIC)).where("valid")
         m = margin(F.col("x"), w)
         out = d.select(*R.RECORD_KEY, m.alias("margin"), R.binary_target(F.col("label")).alias("target"))
         out = out.withColumn("prediction", F.when(F.nanvl("margin", F.lit(0.0)) > 0, 1).otherwise(0)).select(

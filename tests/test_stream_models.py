@@ -112,3 +112,13 @@ def test_a_margin_that_is_no_number_predicts_benign(spark, tmp_path):
     consumers.predict_handler(str(tmp_path), [1.0] * 115)(fresh.withColumn("ts", F.timestamp_micros(F.lit(0))), 0)
     found = spark.read.parquet(f"{tmp_path}/predictions").first()
     assert math.isnan(found["margin"]) and found["prediction"] == 0
+
+
+def test_only_test_records_are_decoded_for_scoring(spark, sf_tiny, monkeypatch):
+    topics, decode = set(), consumers._decoded
+    def noted(rows):
+        topics.update(r["topic"] for r in rows.select("topic").distinct().collect())
+        return decode(rows)
+    monkeypatch.setattr(consumers, "_decoded", noted)
+    assert streams.stream_predict(spark, sf_tiny).count() > 0
+    assert topics == {R.TEST_TOPIC}
