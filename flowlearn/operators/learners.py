@@ -23,11 +23,13 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlearn.functions.classes import NUM_CLASSES
+from flowlearn.operators.perceptron_fit import fit_weights
 
 
 def finite(x: Column) -> Column:
@@ -158,7 +160,11 @@ class LinearSVMClassifier:
 
 
 class PerceptronClassifier:
-    """Multilayer perceptron on standardised features; ``hidden`` are the inner layer sizes."""
+    """Multilayer perceptron on standardised features; ``hidden`` are the inner layer sizes.
+
+    The first weights and the fitted model are those of ``pyspark.ml``; ``perceptron_fit`` takes the steps between,
+    in a fraction of its time a row.
+    """
 
     def __init__(self, hidden=(100,), max_iter: int = 200, seed: int = 1234, block_size: int = 128,
                  tol: float = 1e-6):
@@ -173,9 +179,13 @@ class PerceptronClassifier:
         scaled = self.scaler.transform(frame)
         d = frame.first()["raw"].size
         k = k if k is not None else int(frame.agg(F.max("label")).first()[0]) + 1
-        est = MultilayerPerceptronClassifier(layers=[d, *self.hidden, k], maxIter=self.max_iter, seed=self.seed,
-                                             blockSize=self.block_size, tol=self.tol)
-        self.model = est.fit(scaled)
+        sizes = [d, *self.hidden, k]
+        est = MultilayerPerceptronClassifier(layers=sizes, maxIter=0, seed=self.seed)
+        one_row = train.sparkSession.createDataFrame([(Vectors.dense([0.0] * d), 0.0)], ["features", "label"])
+        start = est.fit(one_row).weights.toArray()
+        rows = scaled.select(vector_to_array("features").alias("x"), F.col("label").alias("y"))
+        weights = fit_weights(rows, start, sizes, self.max_iter, self.tol, self.block_size)
+        self.model = est.setInitialWeights(Vectors.dense(weights)).fit(one_row)
         return self
 
     def predict(self, df: DataFrame, out: str, x: str = "x") -> DataFrame:
